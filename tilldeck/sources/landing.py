@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tilldeck.schema import KNOWN_COLUMNS, REQUIRED_COLUMNS
 
 # Positional cells read per record; headers must be narrower than this.
-DEFAULT_MAX_FIELDS = 64
+DEFAULT_MAX_FIELDS = 32
 # Files whose header table is broadcast to the record scan (about 1 KB each).
 BROADCAST_FILE_LIMIT = 50_000
 

@@ -17,12 +17,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tilldeck.plans.load import LandedFile, load_files
 from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, _path_only, base_name, relative_path
 from tilldeck.sources.tables import Warehouse
 
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 # Files older than this (relative to the newest seen) would be ignored by
 # the file source; landed files can carry old modification times.
 MAX_FILE_AGE = "36500d"
@@ -32,6 +42,7 @@ def new_files_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.cs
     """Stream of newly landed file paths with their modification time."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", pattern)
         .option("maxFileAge", MAX_FILE_AGE)
         .option("latestFirst", "false")

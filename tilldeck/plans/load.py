@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +78,7 @@ class LoadReport:
 
 
 def new_load_id(prefix: str = "load") -> str:
-    return f"{prefix}-{datetime.utcnow():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{prefix}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def list_files(spark: SparkSession, landing_dir: str, base: str | None = None, since: datetime | None = None) -> list[LandedFile]:

@@ -74,8 +74,14 @@ def skipped_conflicts(staged: DataFrame, core: DataFrame) -> DataFrame:
     reason: 'in_core' (key already in core) or 'later_in_batch' (an earlier
     staged row has the key). differs: any sales column differs from the
     row core keeps for the key after promotion (NULL equal to NULL).
+    Rows staged twice are identical, so they are first counted per
+    (key, source_file, source_row) and expanded again only for the output:
+    of the winning position all copies but one are dropped.
     """
     keyed = with_line_item_id(staged)
+    positions = keyed.groupBy("line_item_id", *STAGED_ORDER).agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in SALES_COLUMNS]
+    )
     first = dedup_first_wins(keyed, keep=list(STAGED_ORDER))
     existing = core.select("line_item_id", *[F.col(c).alias(f"k_{c}") for c in SALES_COLUMNS])
     from_batch = first.select("line_item_id", *[F.col(c).alias(f"k_{c}") for c in SALES_COLUMNS])
@@ -86,17 +92,24 @@ def skipped_conflicts(staged: DataFrame, core: DataFrame) -> DataFrame:
         existing.join(keyed.select("line_item_id"), "line_item_id", "left_semi").withColumn("in_core", F.lit(True))
     )
     winners = first.select("line_item_id", F.struct(*STAGED_ORDER).alias("win"))
-    marked = keyed.join(winners, "line_item_id").join(kept, "line_item_id")
+    marked = positions.join(winners, "line_item_id").join(kept, "line_item_id")
     is_winner = F.struct(*STAGED_ORDER) == F.col("win")
+    dropped = F.when(F.col("in_core") | ~is_winner, F.col("copies")).otherwise(F.col("copies") - 1)
     differs = F.lit(False)
     for c in SALES_COLUMNS:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"k_{c}"))
-    return marked.where(F.col("in_core") | ~is_winner).select(
-        "source_file",
-        "source_row",
-        "line_item_id",
-        F.when(F.col("in_core"), F.lit("in_core")).otherwise(F.lit("later_in_batch")).alias("reason"),
-        differs.alias("differs"),
+    return (
+        marked.withColumn("dropped", dropped)
+        .where(F.col("dropped") > 0)
+        .select(
+            "source_file",
+            "source_row",
+            "line_item_id",
+            F.when(F.col("in_core"), F.lit("in_core")).otherwise(F.lit("later_in_batch")).alias("reason"),
+            differs.alias("differs"),
+            F.explode(F.array_repeat(F.lit(1), F.col("dropped").cast("int"))).alias("_copy"),
+        )
+        .drop("_copy")
     )
 
 

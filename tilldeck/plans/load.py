@@ -23,14 +23,27 @@ from datetime import datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tilldeck.operators.dedup import STAGED_ORDER, dedup_first_wins, insert_if_absent
-from tilldeck.operators.validate import checked_records, clean_rows, file_rejections, quarantine_records
-from tilldeck.schema import CORE_COLUMNS
-from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, discover_files, file_headers, read_landing, scan_positional
+from tilldeck.operators.validate import checked_records, clean_rows, quarantine_records
+from tilldeck.schema import (
+    CORE_COLUMNS,
+    CORE_SCHEMA,
+    REASON_BAD_DATE,
+    REASON_DUPLICATE_COLUMN,
+    REASON_EXTRA_FIELD,
+    REASON_MISSING_COLUMN,
+    REASON_OVERFLOW,
+    REASON_TOO_LONG,
+)
+from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, discover_files, header_table, read_landing, scan_positional
 from tilldeck.sources.tables import Warehouse, exists
 
 
+RECORD_REASONS = (REASON_BAD_DATE, REASON_OVERFLOW, REASON_TOO_LONG, REASON_EXTRA_FIELD)
+
+
 @dataclass
 class LandedFile:
     file_uri: str
@@ -107,32 +120,53 @@ def stage_files(
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
 ) -> StageOutcome:
-    """Parse, check and stage the given files; rejected files go to the audit tables."""
+    """Parse, check and stage the given files; rejected files go to the audit tables.
+
+    Jobs: the header table (one row per file), per-file record checks (one
+    row per file), the staging append, and the quarantine append when a
+    record is bad. The parsed and checked records are persisted for them.
+    """
     paths = [f.file_uri for f in files]
     positional = scan_positional(spark, paths, max_fields).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        headers = file_headers(spark, paths, base, max_fields, positional)
-        picked = spark.createDataFrame([(f.file_path, f.file_uri) for f in files], "file_path string, file_uri string")
-        picked_headers = picked.join(F.broadcast(headers.drop("file_path")), "file_uri", "left")
-        too_wide = picked_headers.where(F.col("header_fields") >= max_fields).select("file_path").collect()
+        header_rows = header_table(positional, max_fields).collect()
+        headers = {r["file_uri"]: r for r in header_rows}
+        too_wide = [uri for uri, h in headers.items() if h["header_fields"] >= max_fields]
         if too_wide:
-            raise ValueError(f"headers wider than max_fields={max_fields}: {[r[0] for r in too_wide][:5]}")
-        records = read_landing(spark, paths, base, max_fields, positional)
+            raise ValueError(f"headers wider than max_fields={max_fields}: {too_wide[:5]}")
+        rejected: dict = {}
+        for f in files:
+            h = headers.get(f.file_uri)
+            if h is None or h["missing_required"]:
+                rejected.setdefault(f.file_path, {})[REASON_MISSING_COLUMN] = 0
+            if h is not None and h["duplicated"]:
+                rejected.setdefault(f.file_path, {})[REASON_DUPLICATE_COLUMN] = 0
+        # The header table is one row per file and already on the driver: reuse it.
+        header_df = spark.createDataFrame(header_rows, header_table(positional, max_fields).schema)
+        records = read_landing(spark, paths, base, max_fields, positional, header_df)
         checked = checked_records(records, null_label).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejections = file_rejections(picked_headers, checked).collect()
-            rejected: dict = {}
-            for r in rejections:
-                rejected.setdefault(r["file_path"], {})[r["reason"]] = r["records"]
-            counts = {r["file_path"]: r["n"] for r in checked.groupBy("file_path").agg(F.count(F.lit(1)).alias("n")).collect()}
+            stats = checked.groupBy("file_path").agg(
+                F.count(F.lit(1)).alias("records"),
+                *[F.count_if(F.array_contains("reasons", r)).alias(r) for r in RECORD_REASONS],
+            ).collect()
+            counts = {}
+            any_bad_record = False
+            for r in stats:
+                counts[r["file_path"]] = r["records"]
+                for reason in RECORD_REASONS:
+                    if r[reason]:
+                        rejected.setdefault(r["file_path"], {})[reason] = r[reason]
+                        any_bad_record = True
             bad = list(rejected)
             accepted = checked.where(~F.col("file_path").isin(bad)) if bad else checked
             wh.append_staging(clean_rows(accepted))
-            if bad:
+            if any_bad_record:
                 wh.append_quarantine(quarantine_records(checked.where(F.size("reasons") > 0)), load_id)
+            if bad:
                 wh.append_rejected(
                     spark.createDataFrame(
-                        [(r["file_path"], r["reason"], r["records"]) for r in rejections],
+                        [(path, reason, n) for path, reasons in rejected.items() for reason, n in reasons.items()],
                         "file_path string, reason string, records bigint",
                     ),
                     load_id,
@@ -145,6 +179,11 @@ def stage_files(
     return StageOutcome(staged_per_file=staged, records_per_file=counts, rejected=rejected)
 
 
+INSERTS_SCHEMA = T.StructType(
+    CORE_SCHEMA.fields + [T.StructField("source_file", T.StringType()), T.StructField("source_row", T.LongType())]
+)
+
+
 @dataclass
 class PromoteOutcome:
     rows_inserted: int
@@ -157,6 +196,7 @@ def promote_staging(
     wh: Warehouse,
     load_id: str,
     file_order: dict[str, int] | None = None,
+    staged_rows: int | None = None,
 ) -> PromoteOutcome:
     """Staging -> core: first row per key, insert keys core lacks, then empty staging.
 
@@ -170,7 +210,7 @@ def promote_staging(
     run = wh.run_dir(load_id)
     inserts_path = f"{run}/inserts.parquet"
     staged = wh.staging()
-    staged_before = staged.count()
+    staged_before = staged.count() if staged_rows is None else staged_rows
     replay = exists(spark, inserts_path)
     if not replay:
         order: tuple = STAGED_ORDER
@@ -180,13 +220,10 @@ def promote_staging(
                 "file_rank", F.coalesce("file_rank", F.lit(1 << 30))
             )
             order = ("file_rank", "source_file", "source_row")
-        first = dedup_first_wins(staged, order, keep=["source_file", "source_row"]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n_keys = first.count()
-            insert_if_absent(first, wh.core(), n_keys).write.mode("overwrite").parquet(inserts_path)
-        finally:
-            first.unpersist()
-    inserts = spark.read.parquet(inserts_path)
+        # Distinct keys are at most the staged rows: that bound decides the broadcast.
+        first = dedup_first_wins(staged, order, keep=["source_file", "source_row"])
+        insert_if_absent(first, wh.core(), staged_before).write.mode("overwrite").parquet(inserts_path)
+    inserts = spark.read.schema(INSERTS_SCHEMA).parquet(inserts_path)
     to_core = inserts
     if replay:
         to_core = inserts.join(wh.core().select("line_item_id"), "line_item_id", "left_anti")
@@ -213,7 +250,7 @@ def load_files(
         return LoadReport(load_id, [], 0, 0, wh.core().count())
     staged = stage_files(spark, wh, files, base, load_id, null_label, max_fields)
     order = {f.file_name: i for i, f in enumerate(files)} if arrival_order else None
-    promoted = promote_staging(spark, wh, load_id, order)
+    promoted = promote_staging(spark, wh, load_id, order, staged_rows=sum(staged.staged_per_file.values()))
     core_rows = wh.core().count()
     outcomes = [
         FileOutcome(
@@ -282,4 +319,4 @@ def promote(spark: SparkSession, warehouse_dir: str, load_id: str | None = None)
 def inserted_rows(spark: SparkSession, warehouse_dir: str, load_id: str) -> DataFrame:
     """The core rows one load added."""
     wh = Warehouse(spark, warehouse_dir)
-    return spark.read.parquet(f"{wh.run_dir(load_id)}/inserts.parquet").select(*CORE_COLUMNS)
+    return spark.read.schema(INSERTS_SCHEMA).parquet(f"{wh.run_dir(load_id)}/inserts.parquet").select(*CORE_COLUMNS)

@@ -184,6 +184,7 @@ def read_landing(
     base: str | None = None,
     max_fields: int = DEFAULT_MAX_FIELDS,
     positional: DataFrame | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Every record of the given files with its cells named by the file's header.
 
@@ -197,7 +198,8 @@ def read_landing(
     """
     if positional is None:
         positional = scan_positional(spark, paths, max_fields)
-    headers = header_table(positional, max_fields)
+    if headers is None:
+        headers = header_table(positional, max_fields)
     joined = _join_headers(positional, headers, len(paths)).where(F.col("row_id") > F.col("header_row_id"))
 
     def cell(name: str) -> Column:

@@ -54,9 +54,13 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
+_PROBE = T.StructType([T.StructField("_probe", T.StringType())])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (a file listing only; no data is read)."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema(_PROBE).parquet(path)
         return True
     except AnalysisException:
         return False

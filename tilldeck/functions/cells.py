@@ -29,43 +29,49 @@ def is_null_token(cell: Column) -> Column:
     return cell.isin(*NULL_TOKENS)
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, idx), F.lit(""))
+def _parts(text: Column, pattern: str, groups: int) -> Column:
+    """All capture groups of one match, from a single regex pass: the text is
+    rewritten to its groups joined by ',' (unmatched groups empty), then split."""
+    template = ",".join(f"${i}" for i in range(1, groups + 1))
+    return F.split(F.regexp_replace(text, pattern, template), ",", -1)
 
 
-def _int_group(text: Column, pattern: str, idx: int, default: int | None = None) -> Column:
-    value = _group(text, pattern, idx).try_cast("int")
+def _int_part(parts: Column, idx: int, default: int | None = None) -> Column:
+    value = F.nullif(F.get(parts, idx), F.lit("")).try_cast("int")
     return F.coalesce(value, F.lit(default)) if default is not None else value
 
 
-def parse_invoice_date(cell: Column) -> tuple[Column, Column]:
-    """Parse invoice-date text into a UTC instant.
+def date_parts(cell: Column) -> tuple[Column, Column]:
+    """The capture groups of the two accepted date forms (one regex pass each)."""
+    text = F.trim(cell)
+    return _parts(text, ISO_DATE, 7), _parts(text, MONTH_FIRST_DATE, 6)
 
-    Returns (timestamp, valid). A NULL cell gives (NULL, NULL); a blank
-    marker gives (NULL, true); text that is not an accepted form, or names
-    an impossible date or time, gives (NULL, false). Times without a zone
-    are UTC; offsets convert. The result does not depend on the session
-    time zone.
+
+def date_from_parts(cell: Column, iso_parts: Column, us_parts: Column) -> tuple[Column, Column]:
+    """(timestamp, valid) from the cell and its `date_parts`.
+
+    Pass the parts as columns computed in an earlier projection, so each
+    regex runs once per row rather than once per date field.
     """
     text = F.trim(cell)
-    zone = _group(text, ISO_DATE, 7)
+    zone = F.nullif(F.get(iso_parts, 6), F.lit(""))
     zone = F.when(zone.isNull() | (zone == "Z"), F.lit("UTC")).otherwise(zone)
     iso = F.try_make_timestamp(
-        _int_group(text, ISO_DATE, 1),
-        _int_group(text, ISO_DATE, 2),
-        _int_group(text, ISO_DATE, 3),
-        _int_group(text, ISO_DATE, 4, 0),
-        _int_group(text, ISO_DATE, 5, 0),
-        _int_group(text, ISO_DATE, 6, 0),
+        _int_part(iso_parts, 0),
+        _int_part(iso_parts, 1),
+        _int_part(iso_parts, 2),
+        _int_part(iso_parts, 3, 0),
+        _int_part(iso_parts, 4, 0),
+        _int_part(iso_parts, 5, 0),
         zone,
     )
     month_first = F.try_make_timestamp(
-        _int_group(text, MONTH_FIRST_DATE, 3),
-        _int_group(text, MONTH_FIRST_DATE, 1),
-        _int_group(text, MONTH_FIRST_DATE, 2),
-        _int_group(text, MONTH_FIRST_DATE, 4, 0),
-        _int_group(text, MONTH_FIRST_DATE, 5, 0),
-        _int_group(text, MONTH_FIRST_DATE, 6, 0),
+        _int_part(us_parts, 2),
+        _int_part(us_parts, 0),
+        _int_part(us_parts, 1),
+        _int_part(us_parts, 3, 0),
+        _int_part(us_parts, 4, 0),
+        _int_part(us_parts, 5, 0),
         F.lit("UTC"),
     )
     blank = is_null_token(cell)
@@ -78,6 +84,21 @@ def parse_invoice_date(cell: Column) -> tuple[Column, Column]:
     return parsed, valid
 
 
+def parse_invoice_date(cell: Column) -> tuple[Column, Column]:
+    """Parse invoice-date text into a UTC instant.
+
+    Returns (timestamp, valid). A NULL cell gives (NULL, NULL); a blank
+    marker gives (NULL, true); text that is not an accepted form, or names
+    an impossible date or time, gives (NULL, false). Accepted forms are
+    YYYY-MM-DD with an optional time (after a space or 'T') and optional
+    'Z' or +HH:MM zone, and month-first M/D/YYYY with an optional time.
+    Times without a zone are UTC; offsets convert. The result does not
+    depend on the session time zone. Over many rows prefer
+    `date_parts` + `date_from_parts` in two projections.
+    """
+    return date_from_parts(cell, *date_parts(cell))
+
+
 def coerce_quantity(cell: Column) -> tuple[Column, Column]:
     """Whole units from quantity text; returns (quantity, overflow).
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilldeck.functions.cells import coerce_measure, coerce_quantity, fill_string, parse_invoice_date
+from tilldeck.functions.cells import coerce_measure, coerce_quantity, date_from_parts, date_parts, fill_string, is_null_token
 from tilldeck.functions.keys import line_item_id
 from tilldeck.schema import (
     MAX_LENGTH,
@@ -40,21 +40,30 @@ def with_typed_cells(records: DataFrame, null_label: str = "Unknown") -> DataFra
     m_overflow (any of the three overflowed).
     """
     quantity, q_overflow = coerce_quantity(F.col("quantity"))
-    date, date_valid = parse_invoice_date(F.col("invoicedate"))
+    iso_parts, us_parts = date_parts(F.col("invoicedate"))
+    records = records.select("*", iso_parts.alias("_iso_parts"), us_parts.alias("_us_parts"))
+    date, _ = date_from_parts(F.col("invoicedate"), F.col("_iso_parts"), F.col("_us_parts"))
     measures = {name: coerce_measure(F.col(name), dtype) for name, dtype in MEASURE_TYPES.items()}
     m_overflow = F.lit(False)
     for _, flag in measures.values():
         m_overflow = m_overflow | flag
-    return records.select(
+    # The date is parsed once; its validity is derived from the parsed column.
+    typed = records.select(
         "*",
         *[fill_string(F.col(c), F.array_contains("columns", c), null_label).alias(f"t_{c}") for c in TEXT_COLUMNS],
         quantity.alias("t_quantity"),
         q_overflow.alias("q_overflow"),
         date.alias("t_invoicedate"),
-        date_valid.alias("date_valid"),
         *[value.alias(f"t_{name}") for name, (value, _) in measures.items()],
         m_overflow.alias("m_overflow"),
     )
+    blank = is_null_token(F.col("invoicedate"))
+    return typed.drop("_iso_parts", "_us_parts").withColumn(
+        "date_valid",
+        F.when(F.col("invoicedate").isNull(), F.lit(None).cast("boolean"))
+        .when(blank, F.lit(True))
+        .otherwise(F.col("t_invoicedate").isNotNull()),
+    )
 
 
 def with_reasons(typed: DataFrame) -> DataFrame:

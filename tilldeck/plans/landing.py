@@ -7,7 +7,7 @@ They share the load's own building blocks (`tilldeck.sources.landing`,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilldeck.operators import validate as V
@@ -132,7 +132,14 @@ def reject_bad_files(spark: SparkSession, landing_dir: str, base: str | None = N
 
 
 def clean_records(spark: SparkSession, landing_dir: str, base: str | None = None, null_label: str = "Unknown") -> DataFrame:
-    """Typed staging rows of the records of accepted files."""
+    """Typed staging rows of the records of accepted files.
+
+    A file is refused when its header lacks a required column or repeats a
+    known one, or when any of its records breaks a rule; the file-wide
+    verdict is a window over the file's records, so the files are read once.
+    """
     checked = _checked(spark, landing_dir, base, null_label)
-    rejected = reject_bad_files(spark, landing_dir, base).select("file_path").distinct()
-    return V.clean_rows(checked.join(rejected, "file_path", "left_anti"))
+    bad_record = (F.size("reasons") > 0).cast("int")
+    bad_header = ((F.size("missing_required") > 0) | (F.size("duplicated") > 0)).cast("int")
+    file_bad = F.max(F.greatest(bad_record, bad_header)).over(Window.partitionBy("file_path"))
+    return V.clean_rows(checked.withColumn("_file_bad", file_bad).where(F.col("_file_bad") == 0))

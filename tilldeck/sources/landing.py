@@ -192,9 +192,10 @@ def read_landing(
     (relative to `base`), file_uri, record_no (from 1), source_file (base
     name), the twelve known columns as raw text (NULL when the header lacks
     the column or the record is too short; empty cells are ''), n_fields,
-    header_fields, columns (the file's normalised header), extra_field
-    (more fields than the header and one of the extras non-empty),
-    record_text (the record exactly as written).
+    header_fields, columns (the file's normalised header), the file's
+    header faults (missing_required, duplicated), extra_field (more fields
+    than the header and one of the extras non-empty), record_text (the
+    record exactly as written).
     """
     if positional is None:
         positional = scan_positional(spark, paths, max_fields)
@@ -233,6 +234,8 @@ def read_landing(
         F.col("n_fields").cast("int").alias("n_fields"),
         F.col("header_fields").cast("int").alias("header_fields"),
         "columns",
+        "missing_required",
+        "duplicated",
         extra.alias("extra_field"),
         F.coalesce(F.col("raw"), rebuilt).alias("record_text"),
     )

@@ -134,3 +134,33 @@ def test_empty_folder_and_empty_core(spark, workdir):
     assert dashboard.top_products(spark, wh_dir).count() == 0
     assert dashboard.daily_sales_gap_filled(spark, wh_dir).count() == 0
     assert dashboard.sales_newest_first(spark, wh_dir).count() == 0
+
+
+def test_split_files_keep_record_numbers(spark, workdir):
+    """Without quoted line breaks, large files may be split; record numbers stay exact."""
+    folder = os.path.join(workdir, "incoming")
+    os.makedirs(folder)
+    # Made-up sales lines: 3000 records in one file, every 7th one repeating an earlier key.
+    lines = ["Invoice,StockCode,Quantity,InvoiceDate,Price,margin,profit"]
+    for i in range(1, 3001):
+        inv = i - 5 if i % 7 == 0 else i
+        lines.append(f"{inv},S{inv % 13},{i},2024-03-01 09:00:00,1.00,0.10,{i}.00")
+    with open(os.path.join(folder, "big.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        whole = load.batch_load(spark, folder, os.path.join(workdir, "w1"), base=workdir)
+        split = load.batch_load(spark, folder, os.path.join(workdir, "w2"), base=workdir, multiline=False)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert whole.rows_staged == split.rows_staged == 3000
+    a = sorted(tuple(r) for r in Warehouse(spark, os.path.join(workdir, "w1")).core().collect())
+    b = sorted(tuple(r) for r in Warehouse(spark, os.path.join(workdir, "w2")).core().collect())
+    assert a == b
+    # The first row of each key wins: quantity equals the record number of its first appearance.
+    first = {}
+    for i in range(1, 3001):
+        inv = i - 5 if i % 7 == 0 else i
+        first.setdefault(f"{inv}_S{inv % 13}", i)
+    assert {r[0]: r[4] for r in b} == first

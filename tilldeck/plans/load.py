@@ -119,6 +119,7 @@ def stage_files(
     load_id: str,
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
+    multiline: bool = True,
 ) -> StageOutcome:
     """Parse, check and stage the given files; rejected files go to the audit tables.
 
@@ -127,7 +128,7 @@ def stage_files(
     record is bad. The parsed and checked records are persisted for them.
     """
     paths = [f.file_uri for f in files]
-    positional = scan_positional(spark, paths, max_fields).persist(StorageLevel.MEMORY_AND_DISK)
+    positional = scan_positional(spark, paths, max_fields, multiline).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         header_rows = header_table(positional, max_fields).collect()
         headers = {r["file_uri"]: r for r in header_rows}
@@ -242,13 +243,18 @@ def load_files(
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
     arrival_order: bool = False,
+    multiline: bool = True,
 ) -> LoadReport:
-    """Stage and promote the given files as one load."""
+    """Stage and promote the given files as one load.
+
+    `multiline=False` lets Spark split large files, for feeds whose fields
+    never hold line breaks.
+    """
     load_id = load_id or new_load_id()
     wh.create()
     if not files:
         return LoadReport(load_id, [], 0, 0, wh.core().count())
-    staged = stage_files(spark, wh, files, base, load_id, null_label, max_fields)
+    staged = stage_files(spark, wh, files, base, load_id, null_label, max_fields, multiline)
     order = {f.file_name: i for i, f in enumerate(files)} if arrival_order else None
     promoted = promote_staging(spark, wh, load_id, order, staged_rows=sum(staged.staged_per_file.values()))
     core_rows = wh.core().count()
@@ -277,11 +283,16 @@ def batch_load(
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
     load_id: str | None = None,
+    multiline: bool = True,
 ) -> LoadReport:
-    """Load every picked-up file of `landing_dir` (landed at or after `since`) into the warehouse."""
+    """Load every picked-up file of `landing_dir` (landed at or after `since`) into the warehouse.
+
+    A rerun over the same files inserts nothing. `multiline=False` lets
+    Spark split large files, for feeds whose fields never hold line breaks.
+    """
     wh = Warehouse(spark, warehouse_dir).create()
     files = list_files(spark, landing_dir, base, since)
-    return load_files(spark, wh, files, base, load_id, null_label, max_fields)
+    return load_files(spark, wh, files, base, load_id, null_label, max_fields, multiline=multiline)
 
 
 def load_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from __future__ import annotations
 import posixpath
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,13 +98,21 @@ def _field_parts(raw: Column) -> Column:
     return F.split(neutral, ",", -1)
 
 
-def scan_positional(spark: SparkSession, paths: list[str], max_fields: int = DEFAULT_MAX_FIELDS) -> DataFrame:
+def scan_positional(
+    spark: SparkSession, paths: list[str], max_fields: int = DEFAULT_MAX_FIELDS, multiline: bool = True
+) -> DataFrame:
     """Parse CSV files by position, header row included.
 
     Columns: file_uri, row_id (orders rows within a file, header first),
     cells (array of `max_fields` strings, unquoted; empty cells NULL),
     raw (the record's text; NULL only when it has exactly `max_fields` fields),
     n_fields (number of fields of the record).
+
+    `multiline=True` (the default) accepts quoted line breaks but reads each
+    file whole in one task. For feeds without quoted line breaks,
+    `multiline=False` lets Spark split large files: each row's position in
+    its file is then the row count of the file's earlier splits (a small
+    per-split table) plus its index within its split.
     """
     schema = T.StructType(
         [T.StructField(f"c{i}", T.StringType()) for i in range(max_fields)] + [T.StructField(_CORRUPT, T.StringType())]
@@ -112,7 +120,7 @@ def scan_positional(spark: SparkSession, paths: list[str], max_fields: int = DEF
     parsed = (
         spark.read.schema(schema)
         .option("header", "false")
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multiline else "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -123,13 +131,28 @@ def scan_positional(spark: SparkSession, paths: list[str], max_fields: int = DEF
         .csv(paths)
     )
     raw = F.col(_CORRUPT)
-    return parsed.select(
+    rows = parsed.select(
         F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.array(*[F.col(f"c{i}") for i in range(max_fields)]).alias("cells"),
         raw.alias("raw"),
         F.when(raw.isNull(), F.lit(max_fields)).otherwise(F.size(_field_parts(raw))).alias("n_fields"),
     )
+    if multiline:
+        return rows.drop("_block")
+    splits = rows.groupBy("file_uri", "_block").agg(
+        F.min("row_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy("file_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_uri", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return rows.join(offsets, ["file_uri", "_block"]).select(
+        "file_uri",
+        (F.col("_offset") + F.col("row_id") - F.col("_first")).alias("row_id"),
+        "cells",
+        "raw",
+        "n_fields",
+    )
 
 
 def header_table(positional: DataFrame, max_fields: int = DEFAULT_MAX_FIELDS) -> DataFrame:
@@ -185,6 +208,7 @@ def read_landing(
     max_fields: int = DEFAULT_MAX_FIELDS,
     positional: DataFrame | None = None,
     headers: DataFrame | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Every record of the given files with its cells named by the file's header.
 
@@ -198,7 +222,7 @@ def read_landing(
     record exactly as written).
     """
     if positional is None:
-        positional = scan_positional(spark, paths, max_fields)
+        positional = scan_positional(spark, paths, max_fields, multiline)
     if headers is None:
         headers = header_table(positional, max_fields)
     joined = _join_headers(positional, headers, len(paths)).where(F.col("row_id") > F.col("header_row_id"))

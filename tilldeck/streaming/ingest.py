@@ -60,14 +60,15 @@ def start_incremental_load(
     base: str | None = None,
     available_now: bool = False,
     interval: str = "60 seconds",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
 ) -> StreamingQuery:
     """Start the continuous load; returns the running query.
 
     `available_now=True` processes everything present and stops; otherwise
-    a micro-batch runs every `interval`.
+    a micro-batch runs every `interval`. `max_files_per_trigger` bounds a
+    micro-batch (and the file list its driver holds) when a backlog lands.
     """
     wh = Warehouse(spark, warehouse_dir).create()
     folder = _path_only(landing_dir).rstrip("/")

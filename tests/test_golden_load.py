@@ -164,3 +164,14 @@ def test_split_files_keep_record_numbers(spark, workdir):
         inv = i - 5 if i % 7 == 0 else i
         first.setdefault(f"{inv}_S{inv % 13}", i)
     assert {r[0]: r[4] for r in b} == first
+
+
+def test_chunked_backlog_equals_one_load(spark, landed):
+    root, folder = landed
+    one = load.batch_load(spark, folder, os.path.join(root, "w_one"), base=root)
+    chunked = load.batch_load(spark, folder, os.path.join(root, "w_chunked"), base=root, files_per_load=1)
+    assert (chunked.rows_staged, chunked.rows_inserted, chunked.core_rows) == (one.rows_staged, one.rows_inserted, one.core_rows)
+    a = sorted(tuple(r) for r in Warehouse(spark, os.path.join(root, "w_one")).core().collect())
+    b = sorted(tuple(r) for r in Warehouse(spark, os.path.join(root, "w_chunked")).core().collect())
+    assert a == b
+    assert {f.file_path: f.rows_inserted for f in chunked.files} == {f.file_path: f.rows_inserted for f in one.files}

@@ -284,6 +284,7 @@ def batch_load(
     max_fields: int = DEFAULT_MAX_FIELDS,
     load_id: str | None = None,
     multiline: bool = True,
+    files_per_load: int = 5000,
 ) -> LoadReport:
     """Load every picked-up file of `landing_dir` (landed at or after `since`) into the warehouse.
 
@@ -292,7 +293,26 @@ def batch_load(
     """
     wh = Warehouse(spark, warehouse_dir).create()
     files = list_files(spark, landing_dir, base, since)
-    return load_files(spark, wh, files, base, load_id, null_label, max_fields, multiline=multiline)
+    if len(files) <= files_per_load:
+        return load_files(spark, wh, files, base, load_id, null_label, max_fields, multiline=multiline)
+    # A backlog is loaded in chunks of files taken in name order: a key's first
+    # row by source file then row lands with the earliest chunk holding it, so
+    # the result equals one load, while each load's file metadata stays bounded.
+    load_id = load_id or new_load_id()
+    ordered = sorted(files, key=lambda f: (f.file_name, f.file_path))
+    reports = [
+        load_files(spark, wh, ordered[i : i + files_per_load], base, f"{load_id}-{i // files_per_load:05d}",
+                   null_label, max_fields, multiline=multiline)
+        for i in range(0, len(ordered), files_per_load)
+    ]
+    by_path = {o.file_path: o for r in reports for o in r.files}
+    return LoadReport(
+        load_id,
+        [by_path[f.file_path] for f in files],
+        sum(r.rows_staged for r in reports),
+        sum(r.rows_inserted for r in reports),
+        reports[-1].core_rows,
+    )
 
 
 def load_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def stage_files(
     record is bad. The parsed and checked records are persisted for them.
     """
     paths = [f.file_uri for f in files]
-    positional = scan_positional(spark, paths, max_fields, multiline).persist(StorageLevel.MEMORY_AND_DISK)
+    positional = scan_positional(spark, paths, max_fields, multiline).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         header_rows = header_table(positional, max_fields).collect()
         headers = {r["file_uri"]: r for r in header_rows}
@@ -145,7 +145,7 @@ def stage_files(
         # The header table is one row per file and already on the driver: reuse it.
         header_df = spark.createDataFrame(header_rows, header_table(positional, max_fields).schema)
         records = read_landing(spark, paths, base, max_fields, positional, header_df)
-        checked = checked_records(records, null_label).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = checked_records(records, null_label).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             stats = checked.groupBy("file_path").agg(
                 F.count(F.lit(1)).alias("records"),

@@ -130,7 +130,7 @@ def stage_files(
     paths = [f.file_uri for f in files]
     positional = scan_positional(spark, paths, max_fields, multiline).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        header_rows = header_table(positional, max_fields).collect()
+        header_rows = header_table(positional, max_fields, len(paths)).collect()
         headers = {r["file_uri"]: r for r in header_rows}
         too_wide = [uri for uri, h in headers.items() if h["header_fields"] >= max_fields]
         if too_wide:

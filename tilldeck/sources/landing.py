@@ -10,8 +10,8 @@ cells, and each file's own first row is used to name its cells.
   unsplittable), so its rows are contiguous within a partition and
   `monotonically_increasing_id()` taken at the scan orders them; the
   record number is the distance from the file's header row.
-* The per-file header table is a partial aggregate (one row per file per
-  task) and is joined back to the records; it is broadcast only when the
+* The per-file header row is found by a hash aggregate of one number per
+  file and joined back to the records; it is broadcast only when the
   number of files, known from the listing, is under a fixed bound.
 * The read schema is wider than any header, so every ordinary record is
   "short" for the parser, which then keeps the record's raw text in the
@@ -155,7 +155,7 @@ def scan_positional(
     )
 
 
-def header_table(positional: DataFrame, max_fields: int = DEFAULT_MAX_FIELDS) -> DataFrame:
+def header_table(positional: DataFrame, max_fields: int = DEFAULT_MAX_FIELDS, n_files: int | None = None) -> DataFrame:
     """One row per file from its first (header) row.
 
     Columns: file_uri, header_row_id, header_fields (count), raw_names
@@ -164,8 +164,14 @@ def header_table(positional: DataFrame, max_fields: int = DEFAULT_MAX_FIELDS) ->
     0-based position of the first field of each known column (pos_<name>,
     NULL when absent).
     """
-    first = positional.groupBy("file_uri").agg(
-        F.min_by(F.struct("row_id", "cells", "n_fields"), F.col("row_id")).alias("h")
+    # The header row is the file's lowest row_id: a hash aggregate of one
+    # number per file finds it (no sort of the records), and a join on
+    # (file, row_id) picks those rows out.
+    header_ids = positional.groupBy("file_uri").agg(F.min("row_id").alias("row_id"))
+    if n_files is not None and n_files <= BROADCAST_FILE_LIMIT:
+        header_ids = F.broadcast(header_ids)
+    first = positional.join(header_ids, ["file_uri", "row_id"]).select(
+        "file_uri", F.struct("row_id", "cells", "n_fields").alias("h")
     )
     raw_names = F.transform(
         F.slice(F.col("h.cells"), 1, F.least(F.col("h.n_fields"), F.lit(max_fields))),
@@ -224,7 +230,7 @@ def read_landing(
     if positional is None:
         positional = scan_positional(spark, paths, max_fields, multiline)
     if headers is None:
-        headers = header_table(positional, max_fields)
+        headers = header_table(positional, max_fields, len(paths))
     joined = _join_headers(positional, headers, len(paths)).where(F.col("row_id") > F.col("header_row_id"))
 
     def cell(name: str) -> Column:
@@ -270,7 +276,7 @@ def header_fields(spark: SparkSession, paths: list[str], base: str | None = None
     """Per file and header field: file_path, position (from 1), raw_name, column_name, known."""
     if positional is None:
         positional = scan_positional(spark, paths, max_fields)
-    headers = header_table(positional, max_fields)
+    headers = header_table(positional, max_fields, len(paths))
     return headers.select(
         relative_path(F.col("file_uri"), base).alias("file_path"),
         F.posexplode(F.arrays_zip("raw_names", "columns")).alias("i", "f"),
@@ -288,7 +294,7 @@ def file_headers(spark: SparkSession, paths: list[str], base: str | None = None,
     """One row per file: file_path, file_uri, columns, header_fields, missing_required, duplicated."""
     if positional is None:
         positional = scan_positional(spark, paths, max_fields)
-    headers = header_table(positional, max_fields)
+    headers = header_table(positional, max_fields, len(paths))
     return headers.select(
         relative_path(F.col("file_uri"), base).alias("file_path"),
         "file_uri",

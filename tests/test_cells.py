@@ -86,3 +86,62 @@ def test_top_k_ties_and_limit(spark):
     got = [(r.rank, r.description) for r in reports.top_products(df).collect()]
     assert got == [(i + 1, f"P{i:02d}") for i in range(10)]
     assert reports.top_products(df, k=3).count() == 3
+
+
+def _random_number_texts(n: int, seed: int = 7) -> list[str]:
+    import random
+
+    rnd = random.Random(seed)
+    out = []
+    for _ in range(n):
+        sign = rnd.choice(["", "-", "+"])
+        whole = str(rnd.randint(0, 10 ** rnd.randint(0, 12)))
+        frac = rnd.choice(["", ".", "." + str(rnd.randint(0, 10 ** rnd.randint(1, 6))).zfill(rnd.randint(1, 6))])
+        exp = rnd.choice(["", "", "", f"e{rnd.randint(-5, 12)}", f"E+{rnd.randint(0, 3)}"])
+        pad = rnd.choice(["", " ", "  "])
+        out.append(pad + sign + whole + frac + exp + pad)
+    return out
+
+
+def test_numbers_match_exact_decimal_rules(spark):
+    """Quantities truncate and measures round half away from zero, exactly as decimal arithmetic says."""
+    from decimal import ROUND_HALF_UP, Decimal as D
+
+    texts = _random_number_texts(2000)
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    q, q_over = coerce_quantity(F.col("c"))
+    p, p_over = coerce_measure(F.col("c"), T.DecimalType(10, 2))
+    m, m_over = coerce_measure(F.col("c"), T.DecimalType(10, 4))
+    rows = df.select("c", q, q_over, p, p_over, m, m_over).collect()
+    for text, qv, qo, pv, po, mv, mo in rows:
+        exact = D(text.strip(" "))
+        whole = int(exact)
+        assert (qv, qo) == ((whole, False) if -2**31 <= whole < 2**31 else (None, True)), text
+        for value, over, scale, digits in ((pv, po, 2, 8), (mv, mo, 4, 6)):
+            rounded = exact.quantize(D(1).scaleb(-scale), rounding=ROUND_HALF_UP)
+            if abs(rounded) >= D(10) ** digits:
+                assert (value, over) == (None, True), text
+            else:
+                assert (value, over) == (rounded, False), text
+
+
+def test_reports_ignore_partitioning(spark, data_root):
+    import os
+
+    from tilldeck.plans import dashboard
+
+    folder = os.path.join(data_root, "sf0.01")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    for parts in ("1", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        results.append(
+            (
+                dashboard.kpi_summary(spark, folder).collect(),
+                dashboard.top_products(spark, folder).collect(),
+                sorted(dashboard.daily_sales(spark, folder).collect()),
+                [r.line_item_id for r in dashboard.sales_newest_first(spark, folder).orderBy("position").collect()],
+            )
+        )
+    spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]

@@ -175,3 +175,20 @@ def test_chunked_backlog_equals_one_load(spark, landed):
     b = sorted(tuple(r) for r in Warehouse(spark, os.path.join(root, "w_chunked")).core().collect())
     assert a == b
     assert {f.file_path: f.rows_inserted for f in chunked.files} == {f.file_path: f.rows_inserted for f in one.files}
+
+
+def test_windows_line_endings_load_the_same(spark, workdir):
+    folder = os.path.join(workdir, "incoming")
+    os.makedirs(folder)
+    for name, text in [("a.csv", A_CSV), ("b.csv", B_CSV)]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text.replace("\n", "\r\n"))
+    wh_dir = os.path.join(workdir, "warehouse")
+    report = load.batch_load(spark, folder, wh_dir, base=workdir)
+    assert report.rows_staged == 8 and report.rows_inserted == 6
+    core = {r.line_item_id: r for r in Warehouse(spark, wh_dir).core().collect()}
+    got = {
+        k: (r.description, r.quantity, r.invoicedate, str(r.price), r.country, r.category, str(r.margin), str(r.profit))
+        for k, r in core.items()
+    }
+    assert got == EXPECTED_CORE

@@ -137,7 +137,11 @@ def scan_positional(
         F.monotonically_increasing_id().alias("row_id"),
         F.array(*[F.col(f"c{i}") for i in range(max_fields)]).alias("cells"),
         raw.alias("raw"),
-        F.when(raw.isNull(), F.lit(max_fields)).otherwise(F.size(_field_parts(raw))).alias("n_fields"),
+        F.when(raw.isNull(), F.lit(max_fields))
+        # Most records hold no quote: their fields are the commas plus one.
+        .when(~raw.contains('"'), F.length(raw) - F.length(F.replace(raw, F.lit(","), F.lit(""))) + 1)
+        .otherwise(F.size(_field_parts(raw)))
+        .alias("n_fields"),
     )
     if multiline:
         return rows.drop("_block")
@@ -231,6 +235,10 @@ def read_landing(
         positional = scan_positional(spark, paths, max_fields, multiline)
     if headers is None:
         headers = header_table(positional, max_fields, len(paths))
+    # Per-file values are computed once per file, not once per record.
+    headers = headers.withColumn("file_path", relative_path(F.col("file_uri"), base)).withColumn(
+        "source_file", base_name(F.col("file_uri"))
+    )
     joined = _join_headers(positional, headers, len(paths)).where(F.col("row_id") > F.col("header_row_id"))
 
     def cell(name: str) -> Column:
@@ -256,10 +264,10 @@ def read_landing(
         ),
     )
     return joined.select(
-        relative_path(F.col("file_uri"), base).alias("file_path"),
+        "file_path",
         "file_uri",
         (F.col("row_id") - F.col("header_row_id")).alias("record_no"),
-        base_name(F.col("file_uri")).alias("source_file"),
+        "source_file",
         *[cell(name).alias(name) for name in KNOWN_COLUMNS],
         F.col("n_fields").cast("int").alias("n_fields"),
         F.col("header_fields").cast("int").alias("header_fields"),

@@ -4,8 +4,8 @@ Core only ever grows by appended Parquet files, so it can be read with the
 Parquet streaming source. There is no watermark: a line of any age updates
 its day, as the batch reports do. State lives in the query's checkpoint,
 so a restart resumes without counting a file twice. Results are small
-(one row, or one row per day) and are rewritten whole after every
-micro-batch into a Parquet table the dashboard reads.
+(one row, or one row per day); each micro-batch writes the complete result
+to a new folder and the dashboard reads the newest one.
 """
 
 from __future__ import annotations
@@ -26,17 +26,30 @@ def core_stream(spark: SparkSession, core_path: str, max_files_per_trigger: int
     return reader.parquet(core_path)
 
 
-def _rewrite(path: str):
+def _snapshot(result_dir: str):
+    """Write each micro-batch's complete result to its own folder, batch_id=N.
+
+    Nothing earlier is deleted; readers take the newest batch. A replayed
+    batch rewrites only its own folder.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
 
     return write
 
 
-def _start(agg: DataFrame, result_path: str, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
+def read_latest(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The newest complete result written by `_snapshot` (partition pruning reads one folder)."""
+    snapshots = spark.read.parquet(result_dir)
+    latest = snapshots.agg(F.max("batch_id")).collect()[0][0]
+    return snapshots.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+
+
+def _start(agg: DataFrame, result_dir: str, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(_rewrite(result_path))
+        .foreachBatch(_snapshot(result_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -46,13 +59,16 @@ def _start(agg: DataFrame, result_path: str, checkpoint_dir: str, available_now:
 def start_daily_sales(
     spark: SparkSession,
     core_path: str,
-    result_path: str,
+    result_dir: str,
     checkpoint_dir: str,
     available_now: bool = False,
     interval: str = "60 seconds",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Revenue and profit per UTC day, kept current as core grows."""
+    """Revenue and profit per UTC day, kept current as core grows.
+
+    Read the current series with `read_daily_sales(spark, result_dir)`.
+    """
     daily = (
         core_stream(spark, core_path, max_files_per_trigger)
         .where(F.col("invoicedate").isNotNull())
@@ -60,7 +76,11 @@ def start_daily_sales(
         .agg(F.sum(sale_value()).alias("total_sale"), F.sum("profit").alias("profit"))
         .select("day", F.col("total_sale").cast(REVENUE_TYPE).alias("total_sale"), F.col("profit").cast(PROFIT_SUM_TYPE).alias("profit"))
     )
-    return _start(daily, result_path, checkpoint_dir, available_now, interval)
+    return _start(daily, result_dir, checkpoint_dir, available_now, interval)
+
+
+def read_daily_sales(spark: SparkSession, result_dir: str) -> DataFrame:
+    return read_latest(spark, result_dir)
 
 
 def start_kpi_summary(
@@ -93,17 +113,17 @@ def start_kpi_summary(
         .agg(F.count(F.lit(1)).alias("orders"))
     )
     return [
-        _start(sums, f"{result_dir}/sums.parquet", f"{checkpoint_dir}/sums", available_now, interval),
-        _start(orders, f"{result_dir}/orders.parquet", f"{checkpoint_dir}/orders", available_now, interval),
+        _start(sums, f"{result_dir}/sums", f"{checkpoint_dir}/sums", available_now, interval),
+        _start(orders, f"{result_dir}/orders", f"{checkpoint_dir}/orders", available_now, interval),
     ]
 
 
 def read_kpi_summary(spark: SparkSession, result_dir: str) -> DataFrame:
     """The KPI row from the streamed partial results (zeros before any data)."""
-    sums = spark.read.parquet(f"{result_dir}/sums.parquet").select(
+    sums = read_latest(spark, f"{result_dir}/sums").select(
         "revenue", "profit", "margin_sum", "margin_n", F.lit(None).cast("bigint").alias("orders")
     )
-    orders = spark.read.parquet(f"{result_dir}/orders.parquet").select(
+    orders = read_latest(spark, f"{result_dir}/orders").select(
         *[F.lit(None).cast(t).alias(c) for c, t in
           [("revenue", "decimal(31,2)"), ("profit", "decimal(20,2)"), ("margin_sum", "decimal(20,4)"), ("margin_n", "bigint")]],
         "orders",

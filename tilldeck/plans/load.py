@@ -315,12 +315,25 @@ def batch_load(
     )
 
 
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("file_path", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("rows_staged", T.LongType()),
+        T.StructField("rows_inserted", T.LongType()),
+        T.StructField("core_rows", T.LongType()),
+    ]
+)
+
+
 def load_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Per-file audit rows of every load so far, with the load's id."""
+    """Per-file outcome of every load so far: load_id, file_path, landed_at,
+    status, rows_staged, rows_inserted, and core_rows after that load."""
     wh = Warehouse(spark, warehouse_dir)
-    return spark.read.parquet(f"{wh.root}/_loads/*/audit.parquet").withColumn(
-        "load_id", F.regexp_extract(F.input_file_name(), r"/_loads/([^/]+)/audit\.parquet", 1)
-    )
+    audits = spark.read.schema(AUDIT_SCHEMA).parquet(f"{wh.root}/_loads/*/audit.parquet")
+    load_id = F.regexp_extract(F.col("_metadata.file_path"), r"/_loads/([^/]+)/audit\.parquet/", 1)
+    return audits.select(load_id.alias("load_id"), *AUDIT_SCHEMA.fieldNames())
 
 
 def stage_landing(

@@ -180,6 +180,9 @@ def stage_files(
     return StageOutcome(staged_per_file=staged, records_per_file=counts, rejected=rejected)
 
 
+# Rows per Parquet file appended to core (about 50-100 MB of sales lines).
+CORE_ROWS_PER_FILE = 1_000_000
+
 INSERTS_SCHEMA = T.StructType(
     CORE_SCHEMA.fields + [T.StructField("source_file", T.StringType()), T.StructField("source_row", T.LongType())]
 )
@@ -225,11 +228,13 @@ def promote_staging(
         first = dedup_first_wins(staged, order, keep=["source_file", "source_row"])
         insert_if_absent(first, wh.core(), staged_before).write.mode("overwrite").parquet(inserts_path)
     inserts = spark.read.schema(INSERTS_SCHEMA).parquet(inserts_path)
+    per_file = {r["source_file"]: r["n"] for r in inserts.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     to_core = inserts
     if replay:
         to_core = inserts.join(wh.core().select("line_item_id"), "line_item_id", "left_anti")
-    wh.append_core(to_core.select(*CORE_COLUMNS))
-    per_file = {r["source_file"]: r["n"] for r in inserts.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Frequent small loads would litter core with tiny files: size the append.
+    files_out = max(1, -(-sum(per_file.values()) // CORE_ROWS_PER_FILE))
+    wh.append_core(to_core.select(*CORE_COLUMNS).coalesce(files_out))
     wh.truncate_staging()
     return PromoteOutcome(rows_inserted=sum(per_file.values()), inserted_per_file=per_file, staged_before=staged_before)
 

@@ -192,3 +192,15 @@ def test_windows_line_endings_load_the_same(spark, workdir):
         for k, r in core.items()
     }
     assert got == EXPECTED_CORE
+
+
+def test_file_names_with_spaces_and_symbols(spark, workdir):
+    folder = os.path.join(workdir, "incoming")
+    os.makedirs(folder)
+    name = "till 3 export+50%.csv"
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+        fh.write(B_CSV)
+    report = load.batch_load(spark, folder, os.path.join(workdir, "warehouse"), base=workdir)
+    assert [(f.file_path, f.status, f.rows_staged, f.rows_inserted) for f in report.files] == [
+        (f"incoming/{name}", "loaded", 2, 2)
+    ]

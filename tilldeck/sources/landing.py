@@ -132,7 +132,9 @@ def scan_positional(
     )
     raw = F.col(_CORRUPT)
     rows = parsed.select(
-        F.col("_metadata.file_path").alias("file_uri"),
+        # The scan reports paths URI-encoded ('a b.csv' as 'a%20b.csv'); the
+        # listing does not. Decode ('+' is literal in a path, not a space).
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.array(*[F.col(f"c{i}") for i in range(max_fields)]).alias("cells"),

@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilldeck.llm.scratch import spare_name
 from tilldeck.llm.wording import BLANKS, words
 
 #: Characters that mark left-over markup, tables and noise.
@@ -38,6 +37,10 @@ def repeated_words(parts: Column) -> Column:
     windows. Only other texts have their windows sorted, so that equal ones
     become neighbours.
     """
+    return _let(parts, _repeated_words).cast("bigint")
+
+
+def _repeated_words(parts: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(parts) - 3)
     codes = F.transform(starts, lambda i: F.xxhash64(F.get(parts, i), F.get(parts, i + 1), F.get(parts, i + 2)))
     windows = F.transform(
@@ -67,7 +70,6 @@ def repeated_words(parts: Column) -> Column:
         F.when(F.size(parts) < 4, 0)
         .when(F.size(F.array_distinct(codes)) == F.size(parts) - 2, 0)
         .otherwise(covered)
-        .cast("bigint")
     )
 
 
@@ -75,8 +77,9 @@ def _worded_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(BLANKS))) > 0)
 
 
-def measures(text: Column, parts: Column) -> dict[str, Column]:
-    """What the rules look at. `parts` holds the words of `text`; a NULL text counts as empty."""
+def measures(text: Column, parts: Column | None = None) -> dict[str, Column]:
+    """What the rules look at; a NULL text counts as empty. `parts` is the column of its words, if there is one."""
+    parts = words(text) if parts is None else parts
     full = F.coalesce(text, F.lit(""))
     count = {
         "n_words": F.size(parts),
@@ -109,10 +112,10 @@ def order_rules(docs: DataFrame, rules: Mapping[str, Callable[[Measures], Column
     reach SAMPLE_ROWS, so its cost doesn't grow with the table.
     """
     sample = docs.select(F.col(text_col).alias("text")).sample(SAMPLE_SHARE, seed=7).limit(SAMPLE_ROWS)
-    sample = sample.withColumn("parts", words(F.col("text"))).cache()
+    sample = sample.cache()
     try:
         sample.count()
-        found = measures(F.col("text"), F.col("parts"))
+        found = measures(F.col("text"))
         gain = {}
         for name, rule in rules.items():
             began = time.perf_counter()
@@ -133,11 +136,7 @@ def cascade(names: Iterable[str], found: Measures) -> Column:
 
 def drop_low_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that no rule rejects, with their own columns unchanged. NULL and empty texts are rejected."""
-    order = order_rules(docs, RULES, text_col)
-    parts = spare_name(docs, "parts")
-    found = measures(F.col(text_col), F.col(parts))
-    reason = cascade(order, found)
-    return docs.withColumn(parts, words(F.col(text_col))).where(reason.isNull()).drop(parts)
+    return docs.where(cascade(order_rules(docs, RULES, text_col), measures(F.col(text_col))).isNull())
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

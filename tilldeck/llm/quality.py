@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilldeck.llm.wording import BLANKS, words
+from tilldeck.llm.wording import BLANKS, let, words
 
 #: Characters that mark left-over markup, tables and noise.
 SYMBOLS = "#*$%&|<>"
@@ -25,11 +25,6 @@ SAMPLE_SHARE = 0.1
 Measures = Mapping[str, Column]
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def repeated_words(parts: Column) -> Column:
     """How many words lie in three-word windows that occur twice or more in the array `parts`.
 
@@ -37,7 +32,7 @@ def repeated_words(parts: Column) -> Column:
     windows. Only other texts have their windows sorted, so that equal ones
     become neighbours.
     """
-    return _let(parts, _repeated_words).cast("bigint")
+    return let(parts, _repeated_words).cast("bigint")
 
 
 def _repeated_words(parts: Column) -> Column:
@@ -59,7 +54,7 @@ def _repeated_words(parts: Column) -> Column:
         return F.array_sort(F.transform(repeated, lambda window: window["start"]))
 
     covered = F.aggregate(
-        _let(F.array_sort(windows), repeated_starts),
+        let(F.array_sort(windows), repeated_starts),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda seen, start: F.struct(
             (seen["n"] + start + 3 - F.greatest(start, seen["end"])).alias("n"), (start + 3).alias("end")
@@ -85,7 +80,7 @@ def measures(text: Column, parts: Column | None = None) -> dict[str, Column]:
         "n_words": F.size(parts),
         "word_chars": F.length(F.translate(full, BLANKS, "")),
         "n_symbols": F.length(full) - F.length(F.translate(full, SYMBOLS, "")),
-        "n_dup_lines": _let(_worded_lines(full), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_dup_lines": let(_worded_lines(full), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
         "n_repeat_words": repeated_words(parts),
         "n_lines": F.size(_worded_lines(full)),
     }

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilldeck.llm import decontaminate, mixing, near_duplicates, quality, sharding
+from tilldeck.llm import (
+    decontaminate, language, licenses, line_dedup, mixing, near_duplicates, quality, secret_scan, sharding, warc,
+)
+from tilldeck.llm.scratch import new_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +59,49 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the training mix takes of every document."""
     return mixing.mix_report(table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document.
+
+    Profiles are learnt from three quarters of the documents, chosen by the
+    checksum of their ids; `held_out` marks the others.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    profiles = language.learn_profiles(docs.where("not held_out"))
+    guessed = language.with_language(docs.drop("lang"), profiles)
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), F.col("guess.score").alias("score"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives in the scratch folder and report what is read back."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    return warc.page_records(warc.read_archives(spark, path))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, places and a digest of the secrets in every document."""
+    found = secret_scan.with_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(places(F.filter("secrets", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses whose notices occur in each document."""
+    found = licenses.with_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("licenses").alias("n_licenses"), "licenses")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return line_dedup.without_repeated_lines(table(spark, folder, "documents"))

@@ -6,6 +6,8 @@ space and the control characters 9 to 13.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column
@@ -17,6 +19,11 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def words(text: Column) -> Column:
     """Array of the words of `text`; empty for NULL and for texts without words."""
     core = F.btrim(text, F.lit(BLANKS))

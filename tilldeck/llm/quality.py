@@ -19,6 +19,7 @@ from tilldeck.llm.wording import BLANKS, let, words
 
 #: Characters that mark left-over markup, tables and noise.
 SYMBOLS = "#*$%&|<>"
+FEW = 16
 SAMPLE_ROWS = 2_000
 SAMPLE_SHARE = 0.1
 
@@ -29,43 +30,47 @@ def repeated_words(parts: Column) -> Column:
     """How many words lie in three-word windows that occur twice or more in the array `parts`.
 
     Windows are first compared by hash: if all hashes differ, so do the
-    windows. Only other texts have their windows sorted, so that equal ones
-    become neighbours.
+    windows. Only other texts have their windows sorted by hash, so that equal
+    ones become neighbours, whose words are then compared.
     """
     return let(parts, _repeated_words).cast("bigint")
 
 
 def _repeated_words(parts: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.size(parts) - 3)
-    codes = F.transform(starts, lambda i: F.xxhash64(F.get(parts, i), F.get(parts, i + 1), F.get(parts, i + 2)))
-    windows = F.transform(
-        starts,
-        lambda i: F.struct(
-            F.concat_ws(" ", F.get(parts, i), F.get(parts, i + 1), F.get(parts, i + 2)).alias("text"), i.alias("start")
-        ),
-    )
+    # The last two windows are shorter; they can't equal a full one.
+    codes = F.transform(parts, lambda word, i: F.xxhash64(word, F.get(parts, i + 1), F.get(parts, i + 2)))
+
+    def same(one: Column, other: Column) -> Column:
+        words_equal = [F.get(parts, one["start"] + k) == F.get(parts, other["start"] + k) for k in range(3)]
+        return F.coalesce((one["code"] == other["code"]) & words_equal[0] & words_equal[1] & words_equal[2], F.lit(False))
 
-    def repeated_starts(ordered: Column) -> Column:
-        same = lambda window, i: F.get(ordered, i)["text"] == window["text"]
+    def covered(ordered: Column) -> Column:
         repeated = F.filter(
-            ordered,
-            lambda window, i: F.coalesce(same(window, i - 1), F.lit(False)) | F.coalesce(same(window, i + 1), F.lit(False)),
+            ordered, lambda window, i: same(window, F.get(ordered, i - 1)) | same(window, F.get(ordered, i + 1))
         )
-        return F.array_sort(F.transform(repeated, lambda window: window["start"]))
-
-    covered = F.aggregate(
-        let(F.array_sort(windows), repeated_starts),
-        F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
-        lambda seen, start: F.struct(
-            (seen["n"] + start + 3 - F.greatest(start, seen["end"])).alias("n"), (start + 3).alias("end")
-        ),
-        lambda seen: seen["n"],
-    )
-    return (
-        F.when(F.size(parts) < 4, 0)
-        .when(F.size(F.array_distinct(codes)) == F.size(parts) - 2, 0)
-        .otherwise(covered)
-    )
+        return F.aggregate(
+            F.array_sort(F.transform(repeated, lambda window: window["start"])),
+            F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+            lambda seen, start: F.struct(
+                (seen["n"] + start + 3 - F.greatest(start, seen["end"])).alias("n"), (start + 3).alias("end")
+            ),
+            lambda seen: seen["n"],
+        )
+
+    def counted(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda code, i: F.struct(code.alias("code"), i.alias("start")))
+        again = let(
+            F.sort_array(hashes),
+            lambda ordered: F.array_distinct(F.filter(ordered, lambda code, i: F.coalesce(code == F.get(ordered, i + 1), F.lit(False)))),
+        )
+        # With few repeated hashes it is cheaper to pick out their windows than to sort all.
+        some = lambda repeated: F.when(
+            F.size(repeated) <= FEW, F.filter(windows, lambda window: F.array_contains(repeated, window["code"]))
+        ).otherwise(windows)
+        distinct = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(distinct, 0).otherwise(let(F.sort_array(let(again, some)), covered))
+
+    return let(codes, counted)
 
 
 def _worded_lines(text: Column) -> Column:
@@ -78,7 +83,7 @@ def measures(text: Column, parts: Column | None = None) -> dict[str, Column]:
     full = F.coalesce(text, F.lit(""))
     count = {
         "n_words": F.size(parts),
-        "word_chars": F.length(F.translate(full, BLANKS, "")),
+        "word_chars": F.length(F.array_join(parts, "")),
         "n_symbols": F.length(full) - F.length(F.translate(full, SYMBOLS, "")),
         "n_dup_lines": let(_worded_lines(full), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
         "n_repeat_words": repeated_words(parts),

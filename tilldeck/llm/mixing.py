@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilldeck.llm.scratch import saved, spare_name
+from tilldeck.llm.scratch import join_few, saved, spare_name
 from tilldeck.llm.wording import n_words
 
 WEIGHTS = (5, 2, 1)
@@ -159,11 +159,13 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of the mix with the columns of `docs`: shard after shard, in random order within a shard."""
     _, _, drawn = _plan(docs, id_col, text_col, source_col)
-    placed = saved(place_blocks(drawn), "mix-places")
+    # One row per block, with the shard of each of its copies.
+    placed = place_blocks(drawn).groupBy("source", "block").agg(F.array_sort(F.collect_list("shard")))
+    placed = saved(placed, "mix-places")
     source, block, shard = (spare_name(docs, name) for name in ("source_key", "block", "shard"))
     placed = placed.toDF(source, block, shard)
     keyed = docs.withColumn(source, source_key(F.col(source_col))).withColumn(block, block_of(F.col(id_col)))
-    rows = keyed.join(placed, [source, block])
+    rows = join_few(keyed, placed, [source, block]).withColumn(shard, F.explode(shard))
     return (
         rows.repartition(F.col(shard), F.pmod(F.col(block), F.lit(16)))
         .sortWithinPartitions(shard, F.xxhash64(id_col, shard))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tilldeck.llm.groups import compare_within_groups, components, star_edges
-from tilldeck.llm.scratch import saved, spare_name
+from tilldeck.llm.scratch import join_few, saved
 from tilldeck.llm.wording import window_codes, word_codes
 
 SHINGLE_WORDS = 5
@@ -143,7 +143,7 @@ def near_duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = saved(classes, "classes")
     coarse = components(star_edges(table_keys(classes.select(F.col("root").alias("id"), "codes"))))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    members = coarse.join(texts, "id").select("id", "component", shingle_bytes("text").alias("item"))
+    members = join_few(texts, saved(coarse, "candidates"), "id").select("id", "component", shingle_bytes("text").alias("item"))
     links = compare_within_groups(members, links_among, as_shingles)
     linked = components(links).withColumnRenamed("id", "root")
     by_digest = classes.join(linked, "root", "left").select("digest", F.coalesce("component", "root").alias("component_id"))
@@ -157,4 +157,4 @@ def near_duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group, with its own columns unchanged."""
     doomed = near_duplicate_report(docs, id_col, text_col).where("not kept").select(id_col)
-    return docs.join(saved(doomed, "near-duplicates"), id_col, "left_anti").select(docs.columns)
+    return join_few(docs, saved(doomed, "near-duplicates"), id_col, "left_anti").select(docs.columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilldeck.session import scratch_dir
 
@@ -36,3 +37,11 @@ def spare_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def join_few(large: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner", limit: int = 500_000) -> DataFrame:
+    """Join `large` with a saved table of narrow rows, without moving `large` if the table has at most `limit` rows.
+
+    A longer table is joined by shuffling both sides.
+    """
+    return large.join(F.broadcast(few) if few.count() <= limit else few, on, how)

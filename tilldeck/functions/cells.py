@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 from tilldeck.schema import NULL_TOKENS
 
 # ISO date, optional time after a space or 'T', optional 'Z' or +HH:MM zone.
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?(Z|[+-]\d{2}:\d{2})?\z"
 # Month-first date, optional time.
-MONTH_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+MONTH_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?\z"
 # A decimal number: sign, digits, optional fraction, optional exponent.
-NUMBER = r"^[+-]?\d+(?:\.\d*)?(?:[eE][+-]?\d+)?$"
-PLAIN_NUMBER = r"^[+-]?\d+(?:\.\d*)?$"
-INFINITY = r"^[+-]?(?:inf|infinity)$"
+NUMBER = r"^[+-]?\d+(?:\.\d*)?(?:[eE][+-]?\d+)?\z"
+PLAIN_NUMBER = r"^[+-]?\d+(?:\.\d*)?\z"
+INFINITY = r"^[+-]?(?:inf|infinity)\z"
 
 
 def is_null_token(cell: Column) -> Column:
@@ -41,6 +41,12 @@ def _int_part(parts: Column, idx: int, default: int | None = None) -> Column:
     return F.coalesce(value, F.lit(default)) if default is not None else value
 
 
+def _second(parts: Column) -> Column:
+    """Second of the minute; 60 is refused, though timestamps accept it."""
+    second = _int_part(parts, 5, 0)
+    return F.when(second < 60, second)
+
+
 def date_parts(cell: Column) -> tuple[Column, Column]:
     """The capture groups of the two accepted date forms (one regex pass each)."""
     text = F.trim(cell)
@@ -62,7 +68,7 @@ def date_from_parts(cell: Column, iso_parts: Column, us_parts: Column) -> tuple[
         _int_part(iso_parts, 2),
         _int_part(iso_parts, 3, 0),
         _int_part(iso_parts, 4, 0),
-        _int_part(iso_parts, 5, 0),
+        _second(iso_parts),
         zone,
     )
     month_first = F.try_make_timestamp(
@@ -71,7 +77,7 @@ def date_from_parts(cell: Column, iso_parts: Column, us_parts: Column) -> tuple[
         _int_part(us_parts, 1),
         _int_part(us_parts, 3, 0),
         _int_part(us_parts, 4, 0),
-        _int_part(us_parts, 5, 0),
+        _second(us_parts),
         F.lit("UTC"),
     )
     blank = is_null_token(cell)
@@ -110,10 +116,12 @@ def coerce_quantity(cell: Column) -> tuple[Column, Column]:
     infinite = F.lower(text).rlike(INFINITY)
     number = text.rlike(NUMBER)
     # Without an exponent the integer digits are the truncated value, exactly.
+    # Other numbers are truncated as decimals: a cast to INT would go through a double.
+    exact = text.try_cast(T.DecimalType(38, 27))
     whole = F.when(
         text.rlike(PLAIN_NUMBER),
         F.regexp_extract(text, r"^([+-]?\d+)", 1).try_cast("int"),
-    ).otherwise(text.try_cast(T.DecimalType(38, 18)).try_cast("int"))
+    ).otherwise(F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).try_cast("int"))
     quantity = (
         F.when(cell.isNull(), F.lit(None).cast("int"))
         .when(infinite, F.lit(None).cast("int"))

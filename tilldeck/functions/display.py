@@ -17,6 +17,6 @@ def thousands(value: Column) -> Column:
 
 
 def percent(fraction: Column) -> Column:
-    """Fraction as a percentage with 2 decimals, half to even: '5.04%'."""
+    """Fraction as a percentage with 2 decimals, half to even and without thousands commas: '5.04%'."""
     scaled = F.bround(fraction.cast("decimal(38,18)") * F.lit(100), 2)
-    return F.when(fraction.isNull(), F.lit(None)).otherwise(F.concat(F.format_number(scaled, 2), F.lit("%")))
+    return F.when(fraction.isNull(), F.lit(None)).otherwise(F.concat(scaled.cast("decimal(38,2)").cast("string"), F.lit("%")))

@@ -8,7 +8,7 @@ profit sums to DECIMAL(20,2).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,8 +147,6 @@ def top_k(df: DataFrame, key: str, measure: Column, name: str, dtype: T.DataType
 
 
 def _order_window(*order: Column):
-    from pyspark.sql import Window
-
     return Window.orderBy(*order)
 
 
@@ -164,29 +162,27 @@ def top_categories(core: DataFrame, k: int = 10) -> DataFrame:
     return top_k(filter_classified(core), "category", sale_value(), "total_revenue", REVENUE_TYPE, k)
 
 
-def number_rows(spark: SparkSession, df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Globally sort `df` and number its rows from 1 without a one-partition window.
+def number_rows(rows: DataFrame) -> DataFrame:
+    """Number sales lines from 1: undated ones first, then newest first, then by key.
 
-    The range-partitioned sort keeps partitions in order; each row's number
-    is the count of rows in earlier partitions (a per-partition count,
-    a handful of numbers) plus its index within its partition. The sorted
-    rows are persisted so both passes see the same partitioning.
+    Lines are numbered inside buckets: one per day, and for undated lines one
+    per start of the key. A small table of bucket sizes says how many lines
+    come before each bucket, so no task sorts more than one bucket.
     """
-    sorted_rows = df.orderBy(*order).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row"),
-    ).persist()
-    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets[row["_part"]] = running
-        running += row["n"]
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o).cast("bigint"))]) if offsets else None
-    index_in_part = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    base = F.element_at(offset_map, F.col("_part")) if offset_map is not None else F.lit(0).cast("bigint")
-    return sorted_rows.select(
-        *[c for c in df.columns], (base + index_in_part + F.lit(1)).cast("bigint").alias(name)
+    undated = F.col("invoicedate").isNull()
+    rows = rows.withColumn("_day", F.when(undated, F.lit(1 << 30)).otherwise(F.unix_date(unix_day("invoicedate")))).withColumn(
+        "_start", F.when(undated, F.substring("line_item_id", 1, 5)).otherwise("")
+    )
+    before = Window.orderBy(F.desc("_day"), "_start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_day", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_day", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    in_bucket = Window.partitionBy("_day", "_start").orderBy(F.desc_nulls_first("invoicedate"), F.asc("line_item_id"))
+    return (
+        rows.withColumn("_place", F.row_number().over(in_bucket))
+        .join(offsets, ["_day", "_start"])
+        .withColumn("position", (F.col("_before") + F.col("_place")).cast("bigint"))
+        .drop("_day", "_start", "_place", "_before")
+        .orderBy("position")
     )
 
 
@@ -200,7 +196,7 @@ def sales_newest_first(spark: SparkSession, core: DataFrame, n: int | None = Non
     if n is not None:
         best = rows.orderBy(*order).limit(n)
         return best.select("*", F.row_number().over(_order_window(*order)).cast("bigint").alias("position"))
-    return number_rows(spark, rows, order)
+    return number_rows(rows)
 
 
 def daily_delta(added: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ from tilldeck.schema import (
     REASON_TOO_LONG,
 )
 from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, discover_files, header_table, read_landing, scan_positional
-from tilldeck.sources.tables import Warehouse, exists
+from tilldeck.sources.tables import Warehouse, finished
 
 
 RECORD_REASONS = (REASON_BAD_DATE, REASON_OVERFLOW, REASON_TOO_LONG, REASON_EXTRA_FIELD)
@@ -133,8 +133,9 @@ def stage_files(
         header_rows = header_table(positional, max_fields, len(paths)).collect()
         headers = {r["file_uri"]: r for r in header_rows}
         too_wide = [uri for uri, h in headers.items() if h["header_fields"] >= max_fields]
-        if too_wide:
-            raise ValueError(f"headers wider than max_fields={max_fields}: {too_wide[:5]}")
+        if too_wide:  # read again, wide enough for the widest header
+            widest = max(headers[uri]["header_fields"] for uri in too_wide)
+            return stage_files(spark, wh, files, base, load_id, null_label, widest + 1, multiline)
         rejected: dict = {}
         for f in files:
             h = headers.get(f.file_uri)
@@ -200,7 +201,6 @@ def promote_staging(
     wh: Warehouse,
     load_id: str,
     file_order: dict[str, int] | None = None,
-    staged_rows: int | None = None,
 ) -> PromoteOutcome:
     """Staging -> core: first row per key, insert keys core lacks, then empty staging.
 
@@ -214,8 +214,9 @@ def promote_staging(
     run = wh.run_dir(load_id)
     inserts_path = f"{run}/inserts.parquet"
     staged = wh.staging()
-    staged_before = staged.count() if staged_rows is None else staged_rows
-    replay = exists(spark, inserts_path)
+    # All of staging counts, rows left by an interrupted load included.
+    staged_before = staged.count()
+    replay = finished(spark, inserts_path)
     if not replay:
         order: tuple = STAGED_ORDER
         if file_order:
@@ -261,7 +262,7 @@ def load_files(
         return LoadReport(load_id, [], 0, 0, wh.core().count())
     staged = stage_files(spark, wh, files, base, load_id, null_label, max_fields, multiline)
     order = {f.file_name: i for i, f in enumerate(files)} if arrival_order else None
-    promoted = promote_staging(spark, wh, load_id, order, staged_rows=sum(staged.staged_per_file.values()))
+    promoted = promote_staging(spark, wh, load_id, order)
     core_rows = wh.core().count()
     outcomes = [
         FileOutcome(
@@ -366,6 +367,7 @@ def promote(spark: SparkSession, warehouse_dir: str, load_id: str | None = None)
 
 
 def inserted_rows(spark: SparkSession, warehouse_dir: str, load_id: str) -> DataFrame:
-    """The core rows one load added."""
-    wh = Warehouse(spark, warehouse_dir)
-    return spark.read.schema(INSERTS_SCHEMA).parquet(f"{wh.run_dir(load_id)}/inserts.parquet").select(*CORE_COLUMNS)
+    """The core rows one load added, whether it ran at once or in chunks of files."""
+    run = Warehouse(spark, warehouse_dir).run_dir(load_id)
+    parts = f"{run}{{,-[0-9][0-9][0-9][0-9][0-9]}}/inserts.parquet"
+    return spark.read.schema(INSERTS_SCHEMA).parquet(parts).select(*CORE_COLUMNS)

@@ -22,7 +22,9 @@ cells, and each file's own first row is used to name its cells.
 
 from __future__ import annotations
 
+import os
 import posixpath
+import re
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,6 +47,16 @@ def _path_only(location: str) -> str:
     return posixpath.normpath(path)
 
 
+def absolute_folder(folder: str) -> str:
+    """A relative folder as seen from the working folder; other locations unchanged."""
+    return folder if urlparse(folder).scheme else os.path.abspath(folder)
+
+
+def _literal_path(uri: str) -> str:
+    """The path with its glob characters escaped, so that 'export[1].csv' names itself."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", uri)
+
+
 def relative_path(uri: Column, base: str | None) -> Column:
     """Path of a file below `base`, or the full URI when no base is given."""
     if base is None:
@@ -66,6 +78,7 @@ def list_landed(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Dat
     Only metadata is read, never file contents. Files in sub-folders are
     not picked up.
     """
+    folder = absolute_folder(folder)
     listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
@@ -94,7 +107,9 @@ def discover_files(spark: SparkSession, folder: str, base: str | None = None, pa
 def _field_parts(raw: Column) -> Column:
     """The record's fields with quoted sections neutralised: a non-empty
     quoted field becomes 'Q', an empty one ''. Splitting on ',' is then exact."""
-    neutral = F.regexp_replace(F.regexp_replace(raw, r'"(?:[^"]|"")+"', "Q"), '""', "")
+    # A quote opens a section only at the start of a field: inch marks don't.
+    filled = r'(^|,)"(?!"(?:,|\z))[^"]*+(?:""[^"]*+)*+"'
+    neutral = F.regexp_replace(F.regexp_replace(raw, filled, "$1Q"), r'(^|,)""(?=,|\z)', "$1")
     return F.split(neutral, ",", -1)
 
 
@@ -128,7 +143,7 @@ def scan_positional(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
-        .csv(paths)
+        .csv([_literal_path(path) for path in paths])
     )
     raw = F.col(_CORRUPT)
     rows = parsed.select(

@@ -66,6 +66,12 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to `path` was completed; a failed one leaves its folder without the success marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 class Warehouse:
     """Core, staging and quarantine tables below one folder."""
 
@@ -117,14 +123,18 @@ class Warehouse:
         self.spark.createDataFrame([], STAGING_SCHEMA).write.mode("overwrite").parquet(self.staging_path)
 
     def append_quarantine(self, rows: DataFrame, load_id: str) -> None:
-        rows.select(F.lit(load_id).alias("load_id"), "file_path", "record_no", "reason", "record_text").write.mode(
-            "append"
-        ).parquet(self.quarantine_path)
+        """Add a load's bad records; those that a replay brings again are already there."""
+        known = self.quarantine().where(F.col("load_id") == load_id)
+        rows.join(known, ["file_path", "record_no", "reason"], "left_anti").select(
+            F.lit(load_id).alias("load_id"), "file_path", "record_no", "reason", "record_text"
+        ).write.mode("append").parquet(self.quarantine_path)
 
     def append_rejected(self, rows: DataFrame, load_id: str) -> None:
-        rows.select(F.lit(load_id).alias("load_id"), "file_path", "reason", "records").write.mode("append").parquet(
-            self.rejected_path
-        )
+        """Add a load's rejected files, each once per reason however often the load is replayed."""
+        known = self.rejected().where(F.col("load_id") == load_id)
+        rows.join(known, ["file_path", "reason"], "left_anti").select(
+            F.lit(load_id).alias("load_id"), "file_path", "reason", "records"
+        ).write.mode("append").parquet(self.rejected_path)
 
     def run_dir(self, load_id: str) -> str:
         """Folder for one load's intermediate tables."""

@@ -15,13 +15,15 @@ paths); deliver corrections under a new name or run a batch load.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tilldeck.plans.load import LandedFile, load_files
-from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, _path_only, base_name, relative_path
+from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, _path_only, absolute_folder, base_name, relative_path
 from tilldeck.sources.tables import Warehouse
 
 BINARY_FILE_SCHEMA = T.StructType(
@@ -71,6 +73,7 @@ def start_incremental_load(
     micro-batch (and the file list its driver holds) when a backlog lands.
     """
     wh = Warehouse(spark, warehouse_dir).create()
+    landing_dir = absolute_folder(landing_dir)
     folder = _path_only(landing_dir).rstrip("/")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +88,10 @@ def start_incremental_load(
             (LandedFile(r["file_uri"], r["file_path"], r["file_name"], r["landed_at"]) for r in rows),
             key=lambda f: (f.landed_at, f.file_path),
         )
-        load_files(spark, wh, files, base, f"stream-{batch_id:010d}", null_label, max_fields, arrival_order=True)
+        # Named by its files too: another checkpoint's batch of the same number is another load.
+        named = "\n".join(f"{f.file_uri} {f.landed_at}" for f in files)
+        load_id = f"stream-{batch_id:010d}-{hashlib.sha256(named.encode()).hexdigest()[:16]}"
+        load_files(spark, wh, files, base, load_id, null_label, max_fields, arrival_order=True)
 
     writer = (
         new_files_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)

@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from tilldeck.functions import cells, display
 from tilldeck.operators import reports

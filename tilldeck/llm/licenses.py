@@ -1,26 +1,31 @@
 """Find license notices in texts with MinHash over overlapping windows.
 
-A notice is cut into segments of 8, 4 or 1 shingles (runs of five words), and
-texts into windows of the same lengths, one starting at every shingle. Each of
-three minimum hashes is a band of its own. A segment that occurs unchanged is
-a window itself and shares all bands; one that lost a shingle at its end still
-shares a band 99 times in 100. Texts without a shared band are done. For the
-others the notice itself is checked: four fifths of its shingles must occur in
-the text.
+Texts are cut into overlapping windows of 4, 2 and 1 shingles (runs of five
+words), one of each length starting at every shingle. The minimum hash of a
+window is its key, and each length is a band of its own. A notice is cut into
+segments of one of these lengths, short enough that there are more segments
+than shingles that a text may lack. So at least one segment of every notice to
+be found is untouched in the text, where it is a window itself: its key always
+meets. (A text that holds the notice only in scattered, overlapping scraps may
+escape.) Texts that share no key are done. For the others the notice itself is
+checked: four fifths of its shingles must occur in the text.
 
 Only built-in functions run on the texts.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilldeck.llm.wording import let
 
 SHINGLE_WORDS = 5
-LENGTHS = (8, 4, 1)
-BANDS = 3
+LENGTHS = (4, 2, 1)
 CONTAINED = 0.8
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -49,28 +54,28 @@ def shingles(text: Column) -> Column:
     return F.coalesce(let(F.split(plain, " "), some), F.array().cast("array<bigint>"))
 
 
-def minima(codes: Column, band: int) -> dict[int, Column]:
-    """Per length: the band's minimum hash of the window that starts at each shingle."""
+def doubled(lowest: Column, length: int) -> Column:
+    """Minimum hashes of windows of twice the `length`, from those of windows of that length."""
+    return F.transform(lowest, lambda value, i: F.least(value, F.get(lowest, i + length)))
 
-    def doubled(values: Column, length: int) -> Column:
-        return let(values, lambda v: F.transform(v, lambda value, i: F.least(value, F.get(v, i + length))))
 
-    ones = F.transform(codes, lambda code: F.xxhash64(F.lit(band), code))
-    fours = doubled(doubled(ones, 1), 2)
-    return {1: ones, 4: fours, 8: doubled(fours, 4)}
+def segment_length(n_shingles: int) -> int:
+    """The longest window length that cuts a notice into more segments than shingles it may lack."""
+    lacking = n_shingles - math.ceil(CONTAINED * n_shingles)
+    return next(length for length in LENGTHS if n_shingles // length > lacking)
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> list[dict]:
-    """Per notice: license, shingles, and the minimum hashes of its segments."""
+    """Per notice: license, distinct shingles, the length of its segments and their keys."""
     told = spark.createDataFrame(notices, "license string, notice string")
     told = told.select("license", shingles(F.col("notice")).alias("codes")).where(F.size("codes") > 0)
-    bands = F.array(*(F.array(*(minima(F.col("codes"), band)[length] for length in LENGTHS)) for band in range(BANDS)))
     table = []
-    for row in told.withColumn("bands", bands).collect():
-        level = next(i for i, length in enumerate(LENGTHS) if length <= len(row.codes))
-        last = len(row.codes) - LENGTHS[level]
-        starts = {*range(0, last, LENGTHS[level]), last}
-        table.append({"license": row.license, "codes": row.codes, "lowest": [band[level][i] for band in row.bands for i in starts]})
+    for row in told.collect():
+        codes = list(dict.fromkeys(row.codes))
+        # Where a notice repeats itself, one lacking shingle may touch two segments.
+        length = segment_length(len(codes)) if len(codes) == len(row.codes) else 1
+        keys = [min(codes[start : start + length]) for start in range(0, len(codes) - length + 1, length)]
+        table.append({"license": row.license, "codes": codes, "length": length, "keys": keys})
     return table
 
 
@@ -84,21 +89,23 @@ def with_licenses(docs: DataFrame, text_col: str = "text", notices=None, name: s
     if not known:
         return docs.withColumn(name, F.array().cast("array<string>"))
     longs = lambda values: F.array(*(F.lit(value) for value in values))
-    every = {value for notice in known for value in notice["lowest"]}
-    table = F.array(
-        *(F.struct(F.lit(n["license"]).alias("license"), longs(n["codes"]).alias("codes"), longs(n["lowest"]).alias("lowest")) for n in known)
-    )
-
     none = F.array().cast("array<string>")
+    keys = {length: sorted({key for n in known if n["length"] == length for key in n["keys"]}) for length in LENGTHS}
+
+    def checked(codes: Column, bands: dict[int, Column]) -> Column:
+        """Licenses of the notices that share a key and whose shingles are there."""
+        held = lambda n: F.size(F.array_intersect(longs(n["codes"]), codes)) >= CONTAINED * len(n["codes"])
+        hits = [
+            F.when(F.arrays_overlap(longs(n["keys"]), bands[n["length"]]), F.when(held(n), F.lit(n["license"]))) for n in known
+        ]
+        return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
 
-    def verified(codes: Column, shared: Column) -> Column:
-        held = lambda n: F.size(F.array_intersect(n["codes"], codes)) >= CONTAINED * F.size(F.array_distinct(n["codes"]))
-        hits = F.filter(table, lambda n: F.arrays_overlap(n["lowest"], shared) & held(n))
-        return F.when(F.size(shared) == 0, none).otherwise(F.array_sort(F.array_distinct(F.transform(hits, lambda n: n["license"]))))
+    def found(ones: Column, twos: Column, fours: Column) -> Column:
+        bands = {1: ones, 2: twos, 4: fours}
+        shared = [F.arrays_overlap(longs(keys[length]), bands[length]) for length in LENGTHS if keys[length]]
+        return F.when(reduce(or_, shared), checked(ones, bands)).otherwise(none)
 
-    def found(codes: Column) -> Column:
-        windows = [values for band in range(BANDS) for values in minima(codes, band).values()]
-        shared = F.concat(*(F.filter(values, lambda value: value.isin(every)) for values in windows))
-        return let(shared, lambda values: verified(codes, values))
+    def windows(ones: Column) -> Column:
+        return let(doubled(ones, 1), lambda twos: let(doubled(twos, 2), lambda fours: found(ones, twos, fours)))
 
-    return docs.withColumn(name, let(shingles(F.col(text_col)), found))
+    return docs.withColumn(name, let(shingles(F.col(text_col)), windows))

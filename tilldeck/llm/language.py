@@ -27,6 +27,8 @@ UNKNOWN = "und"
 SEED = 3
 #: Vectors of letter runs that a task remembers (4 KB each).
 REMEMBERED = 20_000
+#: Texts encoded at once, their characters (one longer text goes alone), and letter runs added up at once.
+CHUNK_TEXTS, CHUNK_LETTERS, STEP = 64, 400_000, 4096
 LETTERS = re.compile(r"[^\W\d_]+")
 GUESS = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 
@@ -54,31 +56,45 @@ class Encoder:
             self.rows[run] = len(self.rows)
         return self.rows[run]
 
-    def encode(self, text: str | None) -> np.ndarray | None:
-        """Vector of length 1; None if the text has no letters."""
-        words = LETTERS.findall((text or "").lower())
-        if not words:
-            return None
-        codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.int64)
-        runs, counts = np.unique((codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:], return_counts=True)
-        if len(self.rows) > REMEMBERED:
-            self.rows.clear()
-            self.letters.clear()
-            self.runs = self.runs[:1024].copy()
-        total = np.zeros(LENGTH, np.float32)
-        for start in range(0, len(runs), REMEMBERED):
-            rows = [self.row(run) for run in runs[start : start + REMEMBERED].tolist()]
-            total += counts[start : start + REMEMBERED].astype(np.float32) @ self.runs[rows]
-        return total / max(float(np.linalg.norm(total)), 1e-9)
+    def encode(self, texts: list[str | None]) -> np.ndarray:
+        """One row of length 1 per text; zeros for texts without letters."""
+        found = np.zeros((len(texts), LENGTH), np.float32)
+        start, size = 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size > CHUNK_LETTERS or end - start == CHUNK_TEXTS or end == len(texts):
+                self._encode(texts[start:end], found[start:end])
+                start, size = end, 0
+        return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+
+    def _encode(self, texts: list[str | None], sums: np.ndarray) -> None:
+        """Add up the vectors of each text's letter runs in `sums`; a run is looked up once for all texts."""
+        words = [LETTERS.findall((text or "").lower()) for text in texts]
+        codes = [np.frombuffer(f" {' '.join(found)} ".encode("utf-32-le"), np.uint32).astype(np.int64) for found in words if found]
+        lettered = [i for i, found in enumerate(words) if found]
+        if not lettered:
+            return
+        runs = [(code[:-2] << 42) | (code[1:-1] << 21) | code[2:] for code in codes]
+        owner = np.repeat(np.arange(len(runs)), [len(run) for run in runs])
+        distinct, place = np.unique(np.concatenate(runs), return_inverse=True)
+        for start in range(0, len(distinct), STEP):
+            if len(self.rows) > REMEMBERED:
+                self.rows.clear()
+                self.letters.clear()
+                self.runs = self.runs[:1024].copy()
+            part = distinct[start : start + STEP]
+            here = (place >= start) & (place < start + len(part))
+            counts = np.bincount(owner[here] * len(part) + place[here] - start, minlength=len(runs) * len(part))
+            rows = [self.row(run) for run in part.tolist()]
+            sums[lettered] += counts.reshape(len(runs), -1).astype(np.float32) @ self.runs[rows]
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One vector per language and task."""
     encoder, sums = Encoder(), {}
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-            if (vector := encoder.encode(text)) is not None:
-                sums[lang] = sums.get(lang, 0) + vector
+        for lang, vector in zip(batch["lang"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+            sums[lang] = sums.get(lang, 0) + vector
     if sums:
         vectors = [vector.astype(float).tolist() for vector in sums.values()]
         yield pa.RecordBatch.from_pydict({"lang": list(sums), "vector": vectors})
@@ -120,9 +136,8 @@ def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: st
         matrix = np.array([shared.value[lang] for lang in names])
         for texts in batches:
             found = []
-            for text in texts:
-                vector = encoder.encode(text.as_py()) if names else None
-                if vector is None:
+            for vector in encoder.encode(texts.to_pylist()) if names else [np.zeros(0)] * len(texts):
+                if not vector.any():
                     found.append((UNKNOWN, 0.0))
                 else:
                     likeness = matrix @ vector

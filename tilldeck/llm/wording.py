@@ -32,7 +32,9 @@ def words(text: Column) -> Column:
 
 def n_words(text: Column) -> Column:
     """Number of words of `text` (bigint)."""
-    return F.size(words(text)).cast("bigint")
+    core = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
+    # Each word, with the blanks after it, becomes one character.
+    return F.length(F.regexp_replace(core, r"[^ \t-\r]++[ \t-\r]*+", "w")).cast("bigint")
 
 
 def word_codes(parts: list[bytes]) -> np.ndarray:

@@ -136,7 +136,9 @@ def cascade(names: Iterable[str], found: Measures) -> Column:
 
 def drop_low_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that no rule rejects, with their own columns unchanged. NULL and empty texts are rejected."""
-    return docs.where(cascade(order_rules(docs, RULES, text_col), measures(F.col(text_col))).isNull())
+    order, text = order_rules(docs, RULES, text_col), F.col(text_col)
+    # Texts are split into words once for all rules.
+    return docs.where(let(words(text), lambda parts: cascade(order, measures(text, parts))).isNull())
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

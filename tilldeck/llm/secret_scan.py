@@ -10,7 +10,9 @@ largely explained by the dictionary and the context; random strings are not.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -70,15 +72,20 @@ def novel_strings(compressor, text: str, taken: list[tuple[int, int, int]]) -> l
 
     Strings without a digit or without a letter are taken for words, dates or numbers.
     """
-    found = {}
+    taken = sorted((start, end) for start, _, end in taken)
+    starts = [start for start, _ in taken]
+    furthest = list(accumulate((end for _, end in taken), max))
+    found, passed = [], 0
     for word in SENSITIVE.finditer(text):
-        for near in CANDIDATE.finditer(text, word.end(), word.end() + REACH + 16):
-            start, end = near.start(), CANDIDATE.match(text, near.start()).end()
-            if start in found or any(a < end and start < b for a, _, b in taken):
+        for near in CANDIDATE.finditer(text, max(passed, word.end()), word.end() + REACH + 16):
+            start, passed = near.start(), CANDIDATE.match(text, near.start()).end()
+            before = bisect_left(starts, passed)
+            if before and furthest[before - 1] > start:
                 continue
             mixed = re.search("[0-9]", near[0]) and re.search("[A-Za-z]", near[0])
-            found[start] = (start, 3, end) if mixed and novelty(compressor, text, start, end) >= NOVELTY else None
-    return [span for span in found.values() if span]
+            if mixed and novelty(compressor, text, start, passed) >= NOVELTY:
+                found.append((start, 3, passed))
+    return found
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", name: str = "secrets") -> DataFrame:

@@ -153,7 +153,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         .select("file", F.array_join("values", MAGIC).alias("value"))
     )
     head = _head(F.col("value"))
-    length = F.coalesce(field(head, "Content-Length").cast("int"), F.lit(0))
+    length = F.coalesce(field(head, "Content-Length").try_cast("int"), F.lit(0))
     body = F.substring(F.col("value").cast("binary"), F.octet_length(head) + len(BREAK) + 1, length)
     return whole.union(joined).select("file", head.alias("head"), body.alias("payload"))
 

@@ -95,3 +95,14 @@ def test_listing_follows_core(spark):
         found = reports.sales_newest_first(spark, rows(n)).collect()
         want = sorted(rows(n).collect(), key=lambda r: (r.invoicedate is not None, -(r.invoicedate.timestamp() if r.invoicedate else 0), r.line_item_id))
         assert [(r.position, r.line_item_id) for r in found] == [(i + 1, r.line_item_id) for i, r in enumerate(want)]
+
+
+def test_rejections_of_all_loads(spark, workdir):
+    folder, warehouse = f"{workdir}/in", f"{workdir}/wh"
+    write(folder, "bad.csv", f"{HEADER}\n{line(1)}" + 2 * line(2).replace("2024-03-01", "soon"))
+    write(folder, "short.csv", "Invoice,Price\n3,1.00\n")
+    write(folder, "good.csv", f"{HEADER}\n{line(4)}")
+    for load_id in ("first", "second", "second"):  # the last one is a replay
+        load.batch_load(spark, folder, warehouse, load_id=load_id)
+    found = {(os.path.basename(r.file_path), r.reason): (r.records, r.loads) for r in load.rejected_file_reasons(spark, warehouse).collect()}
+    assert found == {("bad.csv", "bad_date"): (2, 2), ("short.csv", "missing_column"): (0, 2)}

@@ -342,6 +342,18 @@ def load_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return audits.select(load_id.alias("load_id"), *AUDIT_SCHEMA.fieldNames())
 
 
+def rejected_file_reasons(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Files rejected by any load so far: file_path, reason, records and loads.
+
+    `records` counts a file's bad records once, however many loads met it;
+    `loads` counts the loads that rejected it for that reason.
+    """
+    rejected = Warehouse(spark, warehouse_dir).rejected()
+    return rejected.groupBy("file_path", "reason").agg(
+        F.max("records").alias("records"), F.count_distinct("load_id").alias("loads")
+    )
+
+
 def stage_landing(
     spark: SparkSession,
     landing_dir: str,

@@ -82,7 +82,8 @@ def novel_strings(compressor, text: str, taken: list[tuple[int, int, int]]) -> l
             before = bisect_left(starts, passed)
             if before and furthest[before - 1] > start:
                 continue
-            mixed = re.search("[0-9]", near[0]) and re.search("[A-Za-z]", near[0])
+            whole = text[start:passed]
+            mixed = re.search("[0-9]", whole) and re.search("[A-Za-z]", whole)
             if mixed and novelty(compressor, text, start, passed) >= NOVELTY:
                 found.append((start, 3, passed))
     return found

@@ -3,12 +3,14 @@
 Known forms are assignments to names like `password` or `token`, access keys
 and long hexadecimal strings. Beyond these, a string that follows a sensitive
 word is judged by novelty: how many bytes it adds to the compressed text around
-it, when the compressor already knows common identifiers. Names and words are
-largely explained by the dictionary and the context; random strings are not.
+it, against a random string of the same length and alphabet, when the compressor
+already knows common identifiers. Names and words are largely explained by the
+dictionary and the context; random strings are not.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -32,8 +34,13 @@ SENSITIVE = re.compile(r"(?i:passphrase|passw|pwd|secret|token|credential|privat
 HINTS = ("pass", "pwd", "secret", "token", "credential", "private", "auth", "key", "bearer", "signature")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 REACH, AROUND = 40, 200
-#: Compressed bytes that a candidate must add per character.
+#: Compressed bytes that a candidate must add, as a share of what a random string would add.
 NOVELTY = 0.9
+#: The first of these that holds all characters of a candidate is its alphabet.
+ALPHABETS = tuple(
+    (re.compile(f"[{chars}]+"), "".join(c for c in map(chr, range(128)) if re.match(f"[{chars}]", c)))
+    for chars in ("0-9a-f", "0-9A-F", "0-9a-z", "0-9A-Z", "0-9A-Za-z", "0-9A-Za-z+/_=-")
+)
 #: Names and words that often stand near secrets without being any.
 IDENTIFIERS = (
     "authentication authorization authenticate authorize credentials configuration environment certificate "
@@ -60,11 +67,24 @@ def known_forms(text: str, lowered: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """What stands around text[start:end], without further copies of it, whole or cut off."""
+    own, size = text[start:end], end - start
+    low, high = max(0, start - AROUND), min(len(text), end + AROUND)
+    cut = text.rfind(own, max(0, low - size + 1), min(start, low + size - 1))
+    low = cut + size if cut >= 0 else low
+    cut = text.find(own, max(end, high - size + 1), high + size - 1)
+    high = cut if cut >= 0 else high
+    return text[low:start].replace(own, "") + text[end:high].replace(own, "")
+
+
 def novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> float:
-    """Compressed bytes per character that text[start:end] adds to what surrounds it."""
-    before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
-    size = lambda part: len(compressor.compress(part.encode()))
-    return (size(before + after + text[start:end]) - size(before + after)) / (end - start)
+    """Compressed bytes that text[start:end] adds to what surrounds it, as a share of what a random string adds."""
+    own, around = text[start:end], surroundings(text, start, end)
+    letters = next(letters for alphabet, letters in ALPHABETS if alphabet.fullmatch(own))
+    size = lambda part: len(compressor.compress((around + part).encode()))
+    least = size("")
+    return (size(own) - least) / (size("".join(random.Random(end - start).choices(letters, k=end - start))) - least)
 
 
 def novel_strings(compressor, text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:

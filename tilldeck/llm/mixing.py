@@ -68,27 +68,37 @@ def draw_blocks(blocks: DataFrame, goals: DataFrame) -> DataFrame:
     """Choose how often the mix takes each block (source, block, size): columns rank and copies.
 
     Every block is taken as often as the target holds the whole source. The
-    remainder comes from the first blocks of a random order that fit into it,
-    and from one more block that fills the gap best.
+    remainder comes from the blocks of a random order, each one that still fits
+    into what is left, and from one more block that fills the gap best.
     """
     source = Window.partitionBy("source")
-    shuffled = source.orderBy(F.xxhash64("source", "block", F.lit(SEED + 1)), "block")
+    turn = F.xxhash64("source", "block", F.lit(SEED + 1))
     whole = F.floor(F.col("target") / F.col("source_size"))
-    upto = F.sum("size").over(shuffled.rowsBetween(Window.unboundedPreceding, 0))
-    ranked = (
-        blocks.join(goals, "source")
-        .withColumn("whole", F.when(F.col("source_size") > 0, whole).otherwise(1).cast("int"))
+    goals = (
+        goals.withColumn("whole", F.when(F.col("source_size") > 0, whole).otherwise(1).cast("int"))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-        .withColumns({"rank": F.row_number().over(shuffled), "upto": upto})
-        .withColumn("fits", (F.col("upto") <= F.col("rest")) & (F.col("rest") > 0))
+        .select("source", "whole", "rest")
+    )
+    in_turn = blocks.groupBy("source").agg(F.array_sort(F.collect_list(F.struct(turn.alias("turn"), "block", "size"))).alias("queue"))
+    start = F.struct(F.col("rest").cast("double").alias("gap"), F.array().cast("array<bigint>").alias("fitting"))
+    take = lambda done, one: F.when(
+        (F.col("rest") > 0) & (one["size"] <= done["gap"]),
+        F.struct(
+            (done["gap"] - one["size"]).alias("gap"),
+            F.concat(done["fitting"], F.array(one["block"].cast("bigint"))).alias("fitting"),
+        ),
+    ).otherwise(done)
+    filled = in_turn.join(goals, "source").select("source", "whole", F.aggregate("queue", start, take).alias("filled"))
+    ranked = (
+        blocks.join(filled.select("source", "whole", "filled.*"), "source")
+        .withColumn("rank", F.row_number().over(source.orderBy(turn, "block")))
+        .withColumn("fits", F.array_contains("fitting", F.col("block").cast("bigint")))
     )
-    gap = F.col("rest") - F.coalesce(F.max(F.when(F.col("fits"), F.col("upto"))).over(source), F.lit(0))
     miss = F.abs(F.col("size") - F.col("gap"))
     filler = F.min(F.when(~F.col("fits") & (miss < F.col("gap")), F.struct(miss, "rank"))).over(source)["rank"]
     more = F.col("fits") | F.coalesce(F.col("rank") == F.col("filler"), F.lit(False))
     return (
-        ranked.withColumn("gap", gap)
-        .withColumn("filler", filler)
+        ranked.withColumn("filler", filler)
         .select("source", "block", "rank", (F.col("whole") + more.cast("int")).alias("copies"))
     )
 

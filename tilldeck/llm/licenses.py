@@ -8,7 +8,9 @@ than shingles that a text may lack. So at least one segment of every notice to
 be found is untouched in the text, where it is a window itself: its key always
 meets. (A text that holds the notice only in scattered, overlapping scraps may
 escape.) Texts that share no key are done. For the others the notice itself is
-checked: four fifths of its shingles must occur in the text.
+checked: four fifths of its shingles must occur in the text. Of notices that
+differ in little but the license or its version, the one found most fully counts.
+License ids after `SPDX-License-Identifier:` are read as they stand.
 
 Only built-in functions run on the texts.
 """
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +44,24 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
 ]
+#: Notices that share this part of their shingles are wordings of one another.
+ALIKE = 0.5
+SPDX_ID = r"\(*[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?\)*"
+SPDX = rf"(?i)SPDX-License-Identifier:[ \t]*({SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{SPDX_ID})*)"
 
 
 def shingles(text: Column) -> Column:
@@ -54,6 +73,14 @@ def shingles(text: Column) -> Column:
     return F.coalesce(let(F.split(plain, " "), some), F.array().cast("array<bigint>"))
 
 
+def spdx_licenses(text: Column) -> Column:
+    """Ids named in SPDX lines, without exceptions and without `-only`, `-or-later` and `+`; BSD variants are BSD."""
+    bare = lambda told: F.regexp_replace(told, r"(?i)[ \t]+WITH[ \t]+[^ \t]+|[()+]|-only\b|-or-later\b", "")
+    ids = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPDX)), lambda told: F.split(bare(told), r"(?i)[ \t]+(?:AND|OR)[ \t]+")))
+    named = F.transform(ids, lambda one: F.when(one.rlike("(?i)^BSD-"), F.lit("BSD")).otherwise(one))
+    return F.when(F.contains(F.lower(text), F.lit("spdx-license-identifier")), named).otherwise(F.array().cast("array<string>"))
+
+
 def doubled(lowest: Column, length: int) -> Column:
     """Minimum hashes of windows of twice the `length`, from those of windows of that length."""
     return F.transform(lowest, lambda value, i: F.least(value, F.get(lowest, i + length)))
@@ -80,7 +107,7 @@ def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> list[di
 
 
 def with_licenses(docs: DataFrame, text_col: str = "text", notices=None, name: str = "licenses") -> DataFrame:
-    """`docs` with a sorted array `name` of the licenses whose notices occur in the text.
+    """`docs` with a sorted array `name` of the licenses whose notices or SPDX ids occur in the text.
 
     NULL, empty and short texts have none, and notices of fewer than five words
     never match.
@@ -94,11 +121,21 @@ def with_licenses(docs: DataFrame, text_col: str = "text", notices=None, name: s
 
     def checked(codes: Column, bands: dict[int, Column]) -> Column:
         """Licenses of the notices that share a key and whose shingles are there."""
-        held = lambda n: F.size(F.array_intersect(longs(n["codes"]), codes)) >= CONTAINED * len(n["codes"])
-        hits = [
-            F.when(F.arrays_overlap(longs(n["keys"]), bands[n["length"]]), F.when(held(n), F.lit(n["license"]))) for n in known
-        ]
-        return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
+        share = lambda n: F.size(F.array_intersect(longs(n["codes"]), codes)) / F.lit(float(len(n["codes"])))
+        shares = [F.when(F.arrays_overlap(longs(n["keys"]), bands[n["length"]]), share(n)).otherwise(0.0) for n in known]
+
+        def fullest(held: Column) -> Column:
+            hits = []
+            for i, n in enumerate(known):
+                alike = [
+                    k for k, other in enumerate(known)
+                    if other["license"] != n["license"] and len({*n["codes"]} & {*other["codes"]}) >= ALIKE * len(n["codes"])
+                ]
+                best = reduce(and_, (held[i] >= held[k] for k in alike), held[i] >= CONTAINED)
+                hits.append(F.when(best, F.lit(n["license"])))
+            return F.array_compact(F.array(*hits))
+
+        return let(F.array(*shares), fullest)
 
     def found(ones: Column, twos: Column, fours: Column) -> Column:
         bands = {1: ones, 2: twos, 4: fours}
@@ -108,4 +145,5 @@ def with_licenses(docs: DataFrame, text_col: str = "text", notices=None, name: s
     def windows(ones: Column) -> Column:
         return let(doubled(ones, 1), lambda twos: let(doubled(twos, 2), lambda fours: found(ones, twos, fours)))
 
-    return docs.withColumn(name, let(shingles(F.col(text_col)), windows))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.withColumn(name, F.array_sort(F.array_union(let(shingles(text), windows), spdx_licenses(text))))

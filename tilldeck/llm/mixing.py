@@ -153,16 +153,18 @@ def _plan(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> tuple
 
 
 def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Per document: size in words, its source's size and target, and the words the mix takes of it.
+    """Per document: size in words, its source's size and target, and the words of it that the mix deals to shards.
 
     NULL and empty texts have size 0; NULL is a source of its own. No document
     is taken more than twice.
     """
     sized, goals, drawn = _plan(docs, id_col, text_col, source_col)
+    placed = saved(place_blocks(drawn).groupBy("source", "block").agg(F.count("shard").alias("copies")), "mix-places")
+    taken = F.col("size") * F.coalesce("copies", F.lit(0))
     return (
-        sized.join(drawn, ["source", "block"])
+        sized.join(placed, ["source", "block"], "left")
         .join(goals, "source")
-        .select(id_col, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+        .select(id_col, "size", "source_size", "target", taken.alias("taken"))
     )
 
 

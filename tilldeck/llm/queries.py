@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilldeck.llm import (
-    decontaminate, language, licenses, line_dedup, mixing, near_duplicates, quality, secret_scan, sharding, warc,
+    decontaminate, language, licenses, line_dedup, metric_search, mixing, near_duplicates, quality, secret_scan, sharding, vector_codes, warc,
 )
 from tilldeck.llm.scratch import new_folder
 
@@ -105,3 +105,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     return line_dedup.without_repeated_lines(table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every vector, its error, and the errors of its label."""
+    return vector_codes.compress(table(spark, folder, "embeddings"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    found = metric_search.top_matches(table(spark, folder, "embeddings"), lambda one: one % 50 == 0, 5, 256)
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -11,15 +11,17 @@ Texts are lower-cased; everything between letters counts as one space.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilldeck.llm.scratch import join_few, saved
+
 LENGTH = 1024
 #: About how many labelled texts per language the profiles are made of.
 TEXTS_PER_LANGUAGE = 2_000
@@ -29,7 +31,7 @@ SEED = 3
 REMEMBERED = 20_000
 #: Texts encoded at once, their characters (one longer text goes alone), and letter runs added up at once.
 CHUNK_TEXTS, CHUNK_LETTERS, STEP = 64, 400_000, 4096
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 GUESS = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
@@ -113,7 +115,8 @@ def learn_profiles(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")
     )
     shares = rows.groupBy("lang").agg((F.lit(1_000_000 * texts_per_language) / F.count("*")).alias("share"))
-    chosen = rows.join(shares, "lang").where(F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(1_000_000)) < F.col("share"))
+    # One row per language, so the texts stay where they are.
+    chosen = join_few(rows, saved(shares, "language-shares"), "lang").where(F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(1_000_000)) < F.col("share"))
     sums = chosen.select("lang", "text").mapInArrow(_sums, "lang string, vector array<double>")
     numbers = sums.select("lang", F.posexplode("vector").alias("place", "value"))
     table = numbers.groupBy("lang", "place").agg(F.sum("value").alias("value"))

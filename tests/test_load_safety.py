@@ -2,10 +2,12 @@
 
 import os
 
+from pyspark.sql import functions as F
 
 from tilldeck.functions import cells, display
 from tilldeck.operators import reports
-from tilldeck.plans import load
+from tilldeck.plans import landing, load
+from tilldeck.schema import MEASURE_TYPES
 from tilldeck.sources.tables import Warehouse
 from tilldeck.streaming import ingest
 
@@ -79,6 +81,9 @@ def test_cell_rules(spark):
     quantity = lambda text: one(cells.coerce_quantity(F.lit(text))[0])
     assert one(cells.parse_invoice_date(F.lit("2024-03-01 10:30:60"))[1]) is False
     assert (quantity("2.9999999999999999999e0"), quantity("5\n"), quantity("5")) == (2, 0, 5)
+    assert [quantity(text) for text in (".5", "-.5e1", "0.", ".", "-3.9", "+.5E1")] == [0, -5, 0, 0, -3, 5]
+    measure = lambda text: str(one(cells.coerce_measure(F.lit(text), MEASURE_TYPES["price"])[0]))
+    assert [measure(text) for text in (".50", "-.005", "2.", ".", "1.2.3")] == ["0.50", "-0.01", "2.00", "0.00", "0.00"]
     assert one(display.percent(F.lit(12.5))) == "1250.00%"
 
 
@@ -106,3 +111,23 @@ def test_rejections_of_all_loads(spark, workdir):
         load.batch_load(spark, folder, warehouse, load_id=load_id)
     found = {(os.path.basename(r.file_path), r.reason): (r.records, r.loads) for r in load.rejected_file_reasons(spark, warehouse).collect()}
     assert found == {("bad.csv", "bad_date"): (2, 2), ("short.csv", "missing_column"): (0, 2)}
+
+
+def test_underscore_names_and_wide_headers(spark, workdir):
+    """Names that start with '_' are picked up, hidden files aren't; headers count at any width."""
+    folder, warehouse = f"{workdir}/in", f"{workdir}/wh"
+    extra = [f"Extra {i}" for i in range(35)]
+    write(folder, "_x 1.csv", f"{HEADER}\n{line(1)}")
+    write(folder, ".y.csv", f"{HEADER}\n{line(2)}")
+    write(folder, "_SUCCESS", "")
+    write(folder, "wide.csv", f"{','.join(extra)},{HEADER}\n{',' * 35}{line(3)}")
+    names = lambda rows: {os.path.basename(r.file_path) for r in rows.collect()}
+    assert names(landing.discover_files(spark, folder)) == {"_x 1.csv", "wide.csv"}
+    assert {r.invoice for r in landing.union_files(spark, folder).collect()} == {"1", "3"}
+    assert {r.present for r in landing.project_known_columns(spark, folder).where("column_name = 'profit'").collect()} == {True}
+    fields = landing.normalize_headers(spark, [f"{folder}/wide.csv"]).orderBy("position").collect()
+    assert len(fields) == 45 and (fields[34].column_name, fields[35].column_name) == ("extra_34", "invoice")
+    assert len(landing.csv_scan(spark, landing.every_file(spark, workdir)).where("profit = '1.00'").collect()) == 2
+    report = load.batch_load(spark, folder, warehouse)
+    assert core_keys(spark, warehouse) == {"1_A1", "3_A1"} and {f.file_name for f in load.list_files(spark, folder)} == {"_x 1.csv", "wide.csv"}
+    assert {file.status for file in report.files} == {"loaded"}

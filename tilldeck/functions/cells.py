@@ -18,8 +18,9 @@ from tilldeck.schema import NULL_TOKENS
 ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{1,2}):(\d{2})(?::(\d{2}))?)?(Z|[+-]\d{2}:\d{2})?\z"
 # Month-first date, optional time.
 MONTH_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?\z"
-# A decimal number: sign, digits, optional fraction, optional exponent.
-NUMBER = r"^[+-]?\d+(?:\.\d*)?(?:[eE][+-]?\d+)?\z"
+# A decimal number: sign, digits with at most one point anywhere among them, optional exponent.
+NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+# The same without exponent and with a digit before the point.
 PLAIN_NUMBER = r"^[+-]?\d+(?:\.\d*)?\z"
 INFINITY = r"^[+-]?(?:inf|infinity)\z"
 

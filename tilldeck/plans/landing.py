@@ -23,7 +23,9 @@ def picked_files(spark: SparkSession, landing_dir: str) -> list[str]:
 def every_file(spark: SparkSession, root: str) -> list[str]:
     """URIs of every file below `root`, whatever its name or sub-folder."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
-    return [r["path"] for r in listing.collect()]
+    found = [r["path"] for r in listing.collect()]
+    folders = {root.rstrip("/")} | {path.rpartition("/")[0] for path in found}
+    return found + [r["file_uri"] for folder in sorted(folders) for r in L.underscore_files(spark, folder, "*").collect()]
 
 
 def discover_files(spark: SparkSession, landing_dir: str, base: str | None = None) -> DataFrame:
@@ -120,17 +122,6 @@ def quarantine_records(spark: SparkSession, landing_dir: str, base: str | None =
     return V.quarantine_records(_checked(spark, landing_dir, base))
 
 
-def _picked_headers(spark: SparkSession, landing_dir: str, base: str | None) -> DataFrame:
-    files = L.discover_files(spark, landing_dir, base).select("file_path", "file_uri")
-    headers = L.file_headers(spark, picked_files(spark, landing_dir), base).drop("file_path")
-    return files.join(headers, "file_uri", "left")
-
-
-def reject_bad_files(spark: SparkSession, landing_dir: str, base: str | None = None) -> DataFrame:
-    """Per rejected file and reason: file_path, reason, records."""
-    return V.file_rejections(_picked_headers(spark, landing_dir, base), _checked(spark, landing_dir, base))
-
-
 def clean_records(spark: SparkSession, landing_dir: str, base: str | None = None, null_label: str = "Unknown") -> DataFrame:
     """Typed staging rows of the records of accepted files.
 

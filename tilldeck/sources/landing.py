@@ -22,10 +22,12 @@ cells, and each file's own first row is used to name its cells.
 
 from __future__ import annotations
 
+import fnmatch
 import os
 import posixpath
 import re
-from urllib.parse import urlparse
+import uuid
+from urllib.parse import quote, unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,10 @@ from pyspark.sql import types as T
 
 from tilldeck.schema import KNOWN_COLUMNS, REQUIRED_COLUMNS
 
-# Positional cells read per record; headers must be narrower than this.
+# Positional cells read per record, unless a header has more fields.
 DEFAULT_MAX_FIELDS = 32
+# Lines that a header with quoted line breaks may take.
+HEADER_LINES = 50
 # Files whose header table is broadcast to the record scan (about 1 KB each).
 BROADCAST_FILE_LIMIT = 50_000
 
@@ -57,6 +61,68 @@ def _literal_path(uri: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", uri)
 
 
+def _skipped_by_spark(uri: str) -> bool:
+    """Spark's file sources take names that start with '_' and hold no '=' for their own helper files."""
+    name = uri.rpartition("/")[2]
+    return name.startswith("_") and "=" not in name
+
+
+def underscore_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The files of `list_landed` whose names start with '_', which Spark's own listing skips."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{re.sub(r'([][{}*?])', chr(92) * 2 + r'1', absolute_folder(folder))}/_*")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    files = [(unquote(f.getPath().toUri().toString()), f.getModificationTime(), f.getLen()) for f in found if f.isFile()]
+    files = [f for f in files if _skipped_by_spark(f[0]) and fnmatch.fnmatchcase(f[0].rpartition("/")[2], pattern)]
+    rows = spark.createDataFrame(files, "file_uri string, landed_ms long, size long")
+    return rows.select("file_uri", base_name(F.col("file_uri")).alias("file_name"), F.timestamp_millis("landed_ms").alias("landed_at"), "size")
+
+
+def _readable(reader, paths: list[str]):
+    """(reader, paths) under which Spark reads all `paths`.
+
+    Files that it would skip for their names get other names in a mount table
+    that only this reader sees: the whole path, encoded.
+    """
+    table, known = f"landing-{uuid.uuid4().hex}", []
+    for path in paths:
+        if _skipped_by_spark(path):
+            name = quote(path, safe="")
+            reader = reader.option(f"fs.viewfs.mounttable.{table}.link./{name}", quote(path, safe=":/"))
+            path = f"viewfs://{table}/{name}"
+        known.append(_literal_path(path))
+    return reader, known
+
+
+def _scanned_uri() -> Column:
+    """Path of the scanned file, as listed."""
+    # The scan reports paths URI-encoded ('a b.csv' as 'a%20b.csv'); the
+    # listing does not. Decode ('+' is literal in a path, not a space).
+    decode = lambda path: F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    path = decode(F.col("_metadata.file_path"))
+    return F.when(path.startswith("viewfs://landing-"), decode(F.substring_index(path, "/", -1))).otherwise(path)
+
+
+def fields_needed(spark: SparkSession, paths: list[str]) -> int:
+    """Cells to read per record so that every header fits: more than the widest header has fields.
+
+    Commas of the first lines are counted; no record is parsed.
+    """
+    if not paths:
+        return DEFAULT_MAX_FIELDS
+    reader, known = _readable(spark.read, paths)
+    lines = reader.text(known).where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value"
+    )
+    count = lambda sign: F.length("value") - F.length(F.replace("value", F.lit(sign), F.lit("")))
+    first = lines.groupBy("file").agg(F.min("at").alias("first"))
+    near = lines.join(F.broadcast(first) if len(paths) <= BROADCAST_FILE_LIMIT else first, "file")
+    near = near.where(F.col("at") < F.col("first") + HEADER_LINES).select("file", (F.col("at") - F.col("first")).alias("line"), count(",").alias("commas"), count('"').alias("quotes"))
+    # An odd number of quotes means that the header goes on in the next lines.
+    goes_on = F.max(F.when(F.col("line") == 0, F.col("quotes") % 2)) == 1
+    widths = near.groupBy("file").agg(F.when(goes_on, F.sum("commas")).otherwise(F.max(F.when(F.col("line") == 0, F.col("commas")))).alias("n"))
+    return max(DEFAULT_MAX_FIELDS, (widths.agg(F.max("n")).first()[0] or 0) + 2)
+
+
 def relative_path(uri: Column, base: str | None) -> Column:
     """Path of a file below `base`, or the full URI when no base is given."""
     if base is None:
@@ -95,7 +161,7 @@ def list_landed(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Dat
     parent = F.regexp_extract(local_path, r"^(.*)/[^/]*$", 1)
     return listing.where(parent == F.lit(folder_path)).select(
         "file_uri", base_name(F.col("file_uri")).alias("file_name"), "landed_at", "size"
-    )
+    ).union(underscore_files(spark, folder, pattern))
 
 
 def discover_files(spark: SparkSession, folder: str, base: str | None = None, pattern: str = "*.csv") -> DataFrame:
@@ -132,8 +198,9 @@ def scan_positional(
     schema = T.StructType(
         [T.StructField(f"c{i}", T.StringType()) for i in range(max_fields)] + [T.StructField(_CORRUPT, T.StringType())]
     )
+    reader, known = _readable(spark.read, paths)
     parsed = (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", "false")
         .option("multiLine", "true" if multiline else "false")
         .option("quote", '"')
@@ -143,13 +210,11 @@ def scan_positional(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8")
-        .csv([_literal_path(path) for path in paths])
+        .csv(known)
     )
     raw = F.col(_CORRUPT)
     rows = parsed.select(
-        # The scan reports paths URI-encoded ('a b.csv' as 'a%20b.csv'); the
-        # listing does not. Decode ('+' is literal in a path, not a space).
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_uri"),
+        _scanned_uri().alias("file_uri"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.array(*[F.col(f"c{i}") for i in range(max_fields)]).alias("cells"),
@@ -232,7 +297,7 @@ def read_landing(
     spark: SparkSession,
     paths: list[str],
     base: str | None = None,
-    max_fields: int = DEFAULT_MAX_FIELDS,
+    max_fields: int | None = None,
     positional: DataFrame | None = None,
     headers: DataFrame | None = None,
     multiline: bool = True,
@@ -248,6 +313,7 @@ def read_landing(
     than the header and one of the extras non-empty), record_text (the
     record exactly as written).
     """
+    max_fields = max_fields or fields_needed(spark, paths)
     if positional is None:
         positional = scan_positional(spark, paths, max_fields, multiline)
     if headers is None:
@@ -296,9 +362,10 @@ def read_landing(
     )
 
 
-def header_fields(spark: SparkSession, paths: list[str], base: str | None = None, max_fields: int = DEFAULT_MAX_FIELDS,
+def header_fields(spark: SparkSession, paths: list[str], base: str | None = None, max_fields: int | None = None,
                   positional: DataFrame | None = None) -> DataFrame:
     """Per file and header field: file_path, position (from 1), raw_name, column_name, known."""
+    max_fields = max_fields or fields_needed(spark, paths)
     if positional is None:
         positional = scan_positional(spark, paths, max_fields)
     headers = header_table(positional, max_fields, len(paths))
@@ -314,9 +381,10 @@ def header_fields(spark: SparkSession, paths: list[str], base: str | None = None
     )
 
 
-def file_headers(spark: SparkSession, paths: list[str], base: str | None = None, max_fields: int = DEFAULT_MAX_FIELDS,
+def file_headers(spark: SparkSession, paths: list[str], base: str | None = None, max_fields: int | None = None,
                  positional: DataFrame | None = None) -> DataFrame:
     """One row per file: file_path, file_uri, columns, header_fields, missing_required, duplicated."""
+    max_fields = max_fields or fields_needed(spark, paths)
     if positional is None:
         positional = scan_positional(spark, paths, max_fields)
     headers = header_table(positional, max_fields, len(paths))

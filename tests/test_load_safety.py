@@ -54,7 +54,8 @@ def test_new_checkpoint_keeps_loading(spark, workdir, monkeypatch):
 def test_retry_after_a_failed_write(spark, workdir):
     folder, warehouse = f"{workdir}/in", f"{workdir}/wh"
     write(folder, "a.csv", f"{HEADER}\n{line(1)}")
-    os.makedirs(f"{warehouse}/_loads/again/inserts.parquet/_temporary")
+    tried = load.files_digest(load.list_files(spark, folder))
+    os.makedirs(f"{warehouse}/_loads/again/inserts-{tried}.parquet/_temporary")
     load.batch_load(spark, folder, warehouse, load_id="again")
     assert core_keys(spark, warehouse) == {"1_A1"}
 
@@ -131,3 +132,19 @@ def test_underscore_names_and_wide_headers(spark, workdir):
     report = load.batch_load(spark, folder, warehouse)
     assert core_keys(spark, warehouse) == {"1_A1", "3_A1"} and {f.file_name for f in load.list_files(spark, folder)} == {"_x 1.csv", "wide.csv"}
     assert {file.status for file in report.files} == {"loaded"}
+
+
+def test_a_load_id_is_used_again(spark, workdir):
+    """Other files under a known load id are loaded, and so are other staged rows; the same ones add nothing."""
+    folder, warehouse = f"{workdir}/in", f"{workdir}/wh"
+    write(folder, "a.csv", f"{HEADER}\n{line(1)}")
+    load.batch_load(spark, folder, warehouse, load_id="daily")
+    write(folder, "b.csv", f"{HEADER}\n{line(2)}{line(3)}")
+    for _ in range(2):
+        load.batch_load(spark, folder, warehouse, load_id="daily")
+        assert core_keys(spark, warehouse) == {"1_A1", "2_A1", "3_A1"} and Warehouse(spark, warehouse).core().count() == 3
+    for i in (4, 5):
+        write(folder, "c.csv", f"{HEADER}\n{line(i)}")
+        load.stage_landing(spark, folder, warehouse)
+        load.promote(spark, warehouse, "again")
+    assert core_keys(spark, warehouse) == {f"{i}_A1" for i in range(1, 6)}

@@ -210,3 +210,70 @@ def daily_delta(added: DataFrame) -> DataFrame:
             F.sum("profit").cast(PROFIT_SUM_TYPE).alias("profit"),
         )
     )
+
+
+def kpi_cube(core: DataFrame) -> DataFrame:
+    """The headline figures for every choice of month, country and category, each set to a value or left open.
+
+    by_<filter> tells a filter set to NULL from an open one. Lines are first
+    summed per invoice, so that the eight ways to choose filters work on fewer
+    rows, and distinct invoices are counted exactly.
+    """
+    filters = ["month", "country", "category"]
+    month = F.trunc(unix_day("invoicedate"), "month").alias("month")
+    lines = core.select(month, "country", "category", "invoice", sale_value().alias("sale"), "profit", "margin")
+    invoices = lines.groupBy(*filters, "invoice").agg(
+        F.sum("sale").alias("sale"), F.sum("profit").alias("profit"), F.sum("margin").alias("margin"), F.count("margin").alias("n")
+    )
+    cube = invoices.cube(*filters).agg(
+        *[(F.grouping(name) == 0).alias(f"by_{name}") for name in filters],
+        _zero_sum(F.col("sale"), REVENUE_TYPE).alias("total_revenue"),
+        _zero_sum(F.col("profit"), PROFIT_SUM_TYPE).alias("total_profit"),
+        F.count_distinct("invoice").cast("bigint").alias("total_orders"),
+        (F.sum("margin").cast("double") / F.sum("n")).alias("avg_margin"),
+    )
+    return cube.select(*[f"by_{name}" for name in filters], *filters, "total_revenue", "total_profit", "total_orders", "avg_margin")
+
+
+def is_known(text: Column) -> Column:
+    """False for NULL and the labels of blank cells."""
+    return text.isNotNull() & ~text.isin("Unknown", "nan")
+
+
+def bought_together(core: DataFrame, k: int = 10, block_products: int = 200) -> DataFrame:
+    """For every stock code the k others on most of its invoices: stockcode, rank, partner, invoices.
+
+    Returns and lines without invoice or stock code don't count. An invoice
+    with many products is dealt to blocks of about `block_products`, and each
+    pair of blocks is joined on its own, so that no task gets all pairs of a
+    long invoice. A pair is counted once and then seen from both sides.
+    """
+    sold = core.where((F.col("quantity") > 0) & is_known(F.col("invoice")) & is_known(F.col("stockcode")))
+    items = sold.select("invoice", "stockcode").distinct()
+    blocks = F.ceil(F.count("*") / block_products).alias("blocks")
+    dealt = items.join(items.groupBy("invoice").agg(F.count("*").alias("n"), blocks).where("n > 1"), "invoice")
+    dealt = dealt.select("invoice", "stockcode", F.pmod(F.xxhash64("stockcode"), F.col("blocks")).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    ones = dealt.select("invoice", F.col("own").alias("a"), F.col("other").alias("b"), F.col("stockcode").alias("one"))
+    others = dealt.select("invoice", F.col("other").alias("a"), F.col("own").alias("b"), F.col("stockcode").alias("partner"))
+    pairs = ones.join(others, ["invoice", "a", "b"]).where("one < partner").groupBy("one", "partner").agg(F.count("*").alias("invoices"))
+    sides = F.explode(F.array(F.struct(F.col("one").alias("stockcode"), "partner"), F.struct(F.col("partner").alias("stockcode"), F.col("one").alias("partner"))))
+    both = pairs.select(sides.alias("pair"), "invoices").select("pair.*", "invoices")
+    rank = F.row_number().over(Window.partitionBy("stockcode").orderBy(F.desc("invoices"), "partner"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= k).select("stockcode", "rank", "partner", "invoices")
+
+
+def customer_retention(core: DataFrame) -> DataFrame:
+    """How many customers first seen in a month (cohort) buy again months later, and for how much.
+
+    '21304.0' and '21304' are one customer. Returns, undated lines and lines
+    without a customer don't count.
+    """
+    customer = F.regexp_replace("customer_id", r"\.0\z", "")
+    known = is_known(F.col("customer_id")) & (F.col("customer_id") != "")
+    lines = core.where((F.col("quantity") > 0) & F.col("invoicedate").isNotNull() & known)
+    months = lines.groupBy(customer.alias("customer"), F.trunc(unix_day("invoicedate"), "month").alias("month")).agg(F.sum(sale_value()).alias("sale"))
+    cohort = F.min("month").over(Window.partitionBy("customer")).alias("cohort")
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return months.select("*", cohort).groupBy("cohort", later.cast("int").alias("months_later")).agg(
+        F.count("*").alias("customers"), F.sum("sale").cast(REVENUE_TYPE).alias("total_sale")
+    )

@@ -19,9 +19,7 @@ from tilldeck.schema import (
     MAX_LENGTH,
     MEASURE_TYPES,
     REASON_BAD_DATE,
-    REASON_DUPLICATE_COLUMN,
     REASON_EXTRA_FIELD,
-    REASON_MISSING_COLUMN,
     REASON_OVERFLOW,
     REASON_TOO_LONG,
     SALES_COLUMNS,
@@ -96,31 +94,6 @@ def quarantine_records(checked: DataFrame) -> DataFrame:
     return checked.select(*ROW_KEY, F.explode("reasons").alias("reason"), "record_text")
 
 
-def file_rejections(headers: DataFrame, checked: DataFrame) -> DataFrame:
-    """One row per rejected file and reason: file_path, reason, records.
-
-    `headers` is one row per picked-up file (file_path, missing_required,
-    duplicated); a file without a header row (zero bytes) lacks every
-    required column. Header reasons count 0 records.
-    """
-    header_reasons = headers.select(
-        "file_path",
-        F.explode(
-            F.array(
-                F.when(F.size(F.coalesce("missing_required", F.array())) > 0, F.lit(REASON_MISSING_COLUMN)),
-                F.when(F.size(F.coalesce("duplicated", F.array())) > 0, F.lit(REASON_DUPLICATE_COLUMN)),
-            )
-        ).alias("reason"),
-    ).where(F.col("reason").isNotNull()).withColumn("records", F.lit(0).cast("bigint"))
-    record_reasons = (
-        checked.where(F.size("reasons") > 0)
-        .select("file_path", F.explode("reasons").alias("reason"))
-        .groupBy("file_path", "reason")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    return header_reasons.unionByName(record_reasons)
-
-
 def clean_rows(checked: DataFrame) -> DataFrame:
     """Typed staging rows (the staging schema) of the given checked records."""
     cols = []

@@ -88,6 +88,18 @@ def sales_newest_first(spark: SparkSession, warehouse_dir: str, n: int | None =
     return R.sales_newest_first(spark, core_scan(spark, warehouse_dir), n)
 
 
+def kpi_cube(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return R.kpi_cube(core_scan(spark, warehouse_dir))
+
+
+def bought_together(spark: SparkSession, warehouse_dir: str, k: int = 10) -> DataFrame:
+    return R.bought_together(core_scan(spark, warehouse_dir), k)
+
+
+def customer_retention(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return R.customer_retention(core_scan(spark, warehouse_dir))
+
+
 def refresh(spark: SparkSession, warehouse_dir: str, k: int = 10) -> dict[str, DataFrame]:
     """Every dashboard panel, recomputed from core: name -> DataFrame."""
     core = core_scan(spark, warehouse_dir)

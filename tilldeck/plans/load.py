@@ -16,6 +16,7 @@ and core never receives a key twice.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -196,11 +197,17 @@ class PromoteOutcome:
     staged_before: int
 
 
+def files_digest(files: list[LandedFile]) -> str:
+    """Short name of a set of files as they landed."""
+    return hashlib.sha256("\n".join(sorted(f"{f.file_uri} {f.landed_at}" for f in files)).encode()).hexdigest()[:16]
+
+
 def promote_staging(
     spark: SparkSession,
     wh: Warehouse,
     load_id: str,
     file_order: dict[str, int] | None = None,
+    source: str | None = None,
 ) -> PromoteOutcome:
     """Staging -> core: first row per key, insert keys core lacks, then empty staging.
 
@@ -209,13 +216,16 @@ def promote_staging(
     source_file, then source_row order. The rows to insert are written to
     the load's folder first; when that folder already holds them (a replay
     of the same load), they are reused and only keys still absent from core
-    are appended. Staging is emptied only after core's append committed.
+    are appended. A replay has the load id and the `source` of the first try:
+    a name for what was staged, by default a checksum of staging's rows. A load
+    id may so be used again for other files. Staging is emptied only after
+    core's append committed.
     """
-    run = wh.run_dir(load_id)
-    inserts_path = f"{run}/inserts.parquet"
     staged = wh.staging()
     # All of staging counts, rows left by an interrupted load included.
-    staged_before = staged.count()
+    content = staged.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*staged.columns).cast("decimal(38,0)")).alias("sum")).first()
+    staged_before = content.n
+    inserts_path = f"{wh.run_dir(load_id)}/inserts-{source or f'{content.n}-{content.sum or 0}'}.parquet"
     replay = finished(spark, inserts_path)
     if not replay:
         order: tuple = STAGED_ORDER
@@ -262,7 +272,7 @@ def load_files(
         return LoadReport(load_id, [], 0, 0, wh.core().count())
     staged = stage_files(spark, wh, files, base, load_id, null_label, max_fields, multiline)
     order = {f.file_name: i for i, f in enumerate(files)} if arrival_order else None
-    promoted = promote_staging(spark, wh, load_id, order)
+    promoted = promote_staging(spark, wh, load_id, order, files_digest(files))
     core_rows = wh.core().count()
     outcomes = [
         FileOutcome(
@@ -379,7 +389,7 @@ def promote(spark: SparkSession, warehouse_dir: str, load_id: str | None = None)
 
 
 def inserted_rows(spark: SparkSession, warehouse_dir: str, load_id: str) -> DataFrame:
-    """The core rows one load added, whether it ran at once or in chunks of files."""
+    """The core rows that loads of this id added, whether they ran at once or in chunks of files."""
     run = Warehouse(spark, warehouse_dir).run_dir(load_id)
-    parts = f"{run}{{,-[0-9][0-9][0-9][0-9][0-9]}}/inserts.parquet"
+    parts = f"{run}{{,-[0-9][0-9][0-9][0-9][0-9]}}/inserts-*.parquet"
     return spark.read.schema(INSERTS_SCHEMA).parquet(parts).select(*CORE_COLUMNS)

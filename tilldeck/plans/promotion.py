@@ -70,8 +70,3 @@ def key_collisions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def core_key_check(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Keys held more than once in core after promotion (a sound core gives none)."""
     return D.duplicate_keys(core_after_promotion(spark, warehouse_dir))
-
-
-def staged_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Rows in staging (repeats included)."""
-    return staged(spark, warehouse_dir).agg(F.count(F.lit(1)).alias("staged_rows"))

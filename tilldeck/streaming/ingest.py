@@ -15,14 +15,12 @@ paths); deliver corrections under a new name or run a batch load.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tilldeck.plans.load import LandedFile, load_files
+from tilldeck.plans.load import LandedFile, files_digest, load_files
 from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, _path_only, absolute_folder, base_name, relative_path
 from tilldeck.sources.tables import Warehouse
 
@@ -89,8 +87,7 @@ def start_incremental_load(
             key=lambda f: (f.landed_at, f.file_path),
         )
         # Named by its files too: another checkpoint's batch of the same number is another load.
-        named = "\n".join(f"{f.file_uri} {f.landed_at}" for f in files)
-        load_id = f"stream-{batch_id:010d}-{hashlib.sha256(named.encode()).hexdigest()[:16]}"
+        load_id = f"stream-{batch_id:010d}-{files_digest(files)}"
         load_files(spark, wh, files, base, load_id, null_label, max_fields, arrival_order=True)
 
     writer = (

@@ -94,8 +94,8 @@ def quarantine_records(checked: DataFrame) -> DataFrame:
     return checked.select(*ROW_KEY, F.explode("reasons").alias("reason"), "record_text")
 
 
-def clean_rows(checked: DataFrame) -> DataFrame:
-    """Typed staging rows (the staging schema) of the given checked records."""
+def clean_rows(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed staging rows (the staging schema) of the given checked records, with their columns `keep`."""
     cols = []
     for field in STAGING_SCHEMA.fields:
         name = field.name
@@ -109,4 +109,4 @@ def clean_rows(checked: DataFrame) -> DataFrame:
             cols.append(F.col("record_no").cast("bigint").alias(name))
         else:
             cols.append(F.col(name))
-    return checked.select(*cols)
+    return checked.select(*cols, *keep)

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tilldeck.functions.keys import line_item_id
 from tilldeck.operators import validate as V
-from tilldeck.schema import KNOWN_COLUMNS, MEASURE_TYPES, REQUIRED_COLUMNS, TEXT_COLUMNS
+from tilldeck.schema import CORE_SCHEMA, CORE_TABLE, KNOWN_COLUMNS, MEASURE_TYPES, REQUIRED_COLUMNS, TEXT_COLUMNS
 from tilldeck.sources import landing as L
+from tilldeck.sources.tables import read_table, table_path
 
 
 def picked_files(spark: SparkSession, landing_dir: str) -> list[str]:
@@ -122,8 +124,8 @@ def quarantine_records(spark: SparkSession, landing_dir: str, base: str | None =
     return V.quarantine_records(_checked(spark, landing_dir, base))
 
 
-def clean_records(spark: SparkSession, landing_dir: str, base: str | None = None, null_label: str = "Unknown") -> DataFrame:
-    """Typed staging rows of the records of accepted files.
+def accepted_records(spark: SparkSession, landing_dir: str, base: str | None = None, null_label: str = "Unknown") -> DataFrame:
+    """The checked records of files that a load accepts.
 
     A file is refused when its header lacks a required column or repeats a
     known one, or when any of its records breaks a rule; the file-wide
@@ -133,4 +135,41 @@ def clean_records(spark: SparkSession, landing_dir: str, base: str | None = None
     bad_record = (F.size("reasons") > 0).cast("int")
     bad_header = ((F.size("missing_required") > 0) | (F.size("duplicated") > 0)).cast("int")
     file_bad = F.max(F.greatest(bad_record, bad_header)).over(Window.partitionBy("file_path"))
-    return V.clean_rows(checked.withColumn("_file_bad", file_bad).where(F.col("_file_bad") == 0))
+    return checked.withColumn("_file_bad", file_bad).where(F.col("_file_bad") == 0)
+
+
+def clean_records(spark: SparkSession, landing_dir: str, base: str | None = None, null_label: str = "Unknown") -> DataFrame:
+    """Typed staging rows of the records of accepted files."""
+    return V.clean_rows(accepted_records(spark, landing_dir, base, null_label))
+
+
+#: What a later version of a sale may correct.
+CORRECTED = ("quantity", "invoicedate", "price", "margin", "profit")
+
+
+def reconcile_core(spark: SparkSession, landing_dir: str, warehouse_dir: str, base: str | None = None) -> DataFrame:
+    """Sales whose newest landed version isn't in core: line_item_id, status, source_file, source_row, sale_change.
+
+    Core keeps the first version of a sale, so later corrections never reach
+    it, and files may have been missed. `status` is 'missing' or 'changed';
+    `sale_change` is what core's revenue would gain. The newest version is the
+    one in the file that landed last, and the last one in it.
+    """
+    landed = L.discover_files(spark, landing_dir, base).select("file_path", "landed_at")
+    rows = V.clean_rows(accepted_records(spark, landing_dir, base), keep=("file_path",)).join(landed, "file_path")
+    newest = rows.groupBy(line_item_id("invoice", "stockcode").alias("line_item_id")).agg(
+        F.max_by(F.struct("source_file", "source_row", *CORRECTED), F.struct("landed_at", "file_path", "source_row")).alias("new")
+    )
+    core = read_table(spark, table_path(warehouse_dir, CORE_TABLE), CORE_SCHEMA).select("line_item_id", F.struct(*CORRECTED).alias("old"))
+    # Core's rows are first cut down to the landed keys, which are far fewer.
+    held = core.join(newest.select("line_item_id"), "line_item_id", "left_semi")
+    both = newest.join(held, "line_item_id", "left")
+    missing = F.col("old").isNull()
+    sale = lambda row: F.coalesce((F.col(f"{row}.quantity") * F.col(f"{row}.price")), F.lit(0))
+    return both.where(missing | ~F.col("new").dropFields("source_file", "source_row").eqNullSafe(F.col("old"))).select(
+        "line_item_id",
+        F.when(missing, "missing").otherwise("changed").alias("status"),
+        "new.source_file",
+        "new.source_row",
+        (sale("new") - sale("old")).cast("decimal(22,2)").alias("sale_change"),
+    )

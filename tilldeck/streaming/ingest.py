@@ -15,14 +15,16 @@ paths); deliver corrections under a new name or run a batch load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tilldeck.plans.load import LandedFile, files_digest, load_files
-from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, _path_only, absolute_folder, base_name, relative_path
-from tilldeck.sources.tables import Warehouse
+from tilldeck.plans.load import LandedFile, LoadReport, files_digest, load_files
+from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, _path_only, absolute_folder, base_name, relative_path, underscore_files
+from tilldeck.sources.tables import Warehouse, exists, finished
 
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -52,6 +54,26 @@ def new_files_stream(spark: SparkSession, landing_dir: str, pattern: str = "*.cs
     return reader.load(landing_dir).select(F.col("path").alias("file_uri"), F.col("modificationTime").alias("landed_at"))
 
 
+def underscore_files_of_batch(spark: SparkSession, wh: Warehouse, landing_dir: str, base: str | None, batch: str) -> list[LandedFile]:
+    """Files named '_...' that no earlier batch took; the stream's file source skips them, so they join its batches.
+
+    A batch's choice is stored before it is loaded, and a replay takes the same files.
+    """
+    path = f"{wh.root}/_loads/underscore/{batch}.parquet"
+    if not finished(spark, path):
+        found = underscore_files(spark, landing_dir).select(
+            "file_uri", relative_path(F.col("file_uri"), base).alias("file_path"), "file_name", "landed_at"
+        )
+        if exists(spark, f"{wh.root}/_loads/underscore/*"):
+            found = found.join(spark.read.schema(found.schema).parquet(f"{wh.root}/_loads/underscore/*"), ["file_uri", "landed_at"], "left_anti")
+        files = found.collect()
+        if not files:
+            return []
+        spark.createDataFrame(files, found.schema).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path).collect()
+    return [LandedFile(r["file_uri"], r["file_path"], r["file_name"], r["landed_at"]) for r in rows]
+
+
 def start_incremental_load(
     spark: SparkSession,
     landing_dir: str,
@@ -63,9 +85,13 @@ def start_incremental_load(
     max_files_per_trigger: int | None = 1000,
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
+    after_load: Callable[[LoadReport], None] | None = None,
 ) -> StreamingQuery:
     """Start the continuous load; returns the running query.
 
+    `after_load` is called with each batch's report before the batch counts as
+    processed; a replayed batch calls it again with the same load id.
+
     `available_now=True` processes everything present and stops; otherwise
     a micro-batch runs every `interval`. `max_files_per_trigger` bounds a
     micro-batch (and the file list its driver holds) when a backlog lands.
@@ -82,13 +108,14 @@ def start_incremental_load(
                     base_name(F.col("file_uri")).alias("file_name"), "landed_at")
             .collect()
         )
-        files = sorted(
-            (LandedFile(r["file_uri"], r["file_path"], r["file_name"], r["landed_at"]) for r in rows),
-            key=lambda f: (f.landed_at, f.file_path),
-        )
+        files = [LandedFile(r["file_uri"], r["file_path"], r["file_name"], r["landed_at"]) for r in rows]
+        files += underscore_files_of_batch(spark, wh, landing_dir, base, f"{batch_id:010d}-{files_digest(files)}")
+        files.sort(key=lambda f: (f.landed_at, f.file_path))
         # Named by its files too: another checkpoint's batch of the same number is another load.
         load_id = f"stream-{batch_id:010d}-{files_digest(files)}"
-        load_files(spark, wh, files, base, load_id, null_label, max_fields, arrival_order=True)
+        report = load_files(spark, wh, files, base, load_id, null_label, max_fields, arrival_order=True)
+        if after_load and files:
+            after_load(report)
 
     writer = (
         new_files_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)

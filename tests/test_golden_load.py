@@ -137,7 +137,7 @@ def test_empty_folder_and_empty_core(spark, workdir):
 
 
 def test_split_files_keep_record_numbers(spark, workdir):
-    """Without quoted line breaks, large files may be split; record numbers stay exact."""
+    """Large files may be split; record numbers stay exact."""
     folder = os.path.join(workdir, "incoming")
     os.makedirs(folder)
     # Made-up sales lines: 3000 records in one file, every 7th one repeating an earlier key.
@@ -151,7 +151,7 @@ def test_split_files_keep_record_numbers(spark, workdir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
     try:
         whole = load.batch_load(spark, folder, os.path.join(workdir, "w1"), base=workdir)
-        split = load.batch_load(spark, folder, os.path.join(workdir, "w2"), base=workdir, multiline=False)
+        split = load.batch_load(spark, folder, os.path.join(workdir, "w2"), base=workdir, split=True)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert whole.rows_staged == split.rows_staged == 3000

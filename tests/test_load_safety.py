@@ -91,7 +91,7 @@ def test_cell_rules(spark):
 def test_listing_follows_core(spark):
     def rows(n):
         ids = spark.range(n)
-        day = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 7 * 50_000)
+        day = F.timestamp_millis(F.lit(1_700_006_400_000) + F.col("id") % 7 * 43_200_000 + F.col("id") % 3 * 400)
         return ids.select(
             F.concat(F.lit("k"), F.col("id")).alias("line_item_id"), F.when(F.col("id") % 5 > 0, day).alias("invoicedate"),
             F.lit(1).alias("quantity"), F.lit(2).cast("decimal(10,2)").alias("price"),

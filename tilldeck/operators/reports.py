@@ -165,23 +165,25 @@ def top_categories(core: DataFrame, k: int = 10) -> DataFrame:
 def number_rows(rows: DataFrame) -> DataFrame:
     """Number sales lines from 1: undated ones first, then newest first, then by key.
 
-    Lines are numbered inside buckets: one per day, and for undated lines one
-    per start of the key. A small table of bucket sizes says how many lines
-    come before each bucket, so no task sorts more than one bucket.
+    Lines are numbered inside buckets: one per hour, so that a day with most of
+    the lines is spread over many tasks. Undated lines, and lines at midnight
+    (often only their day is known), have one bucket per start of the key. A
+    small table of bucket sizes says how many lines come before each bucket.
     """
     undated = F.col("invoicedate").isNull()
-    rows = rows.withColumn("_day", F.when(undated, F.lit(1 << 30)).otherwise(F.unix_date(unix_day("invoicedate")))).withColumn(
-        "_start", F.when(undated, F.substring("line_item_id", 1, 5)).otherwise("")
+    by_key = undated | (F.unix_micros("invoicedate") % 86_400_000_000 == 0)
+    rows = rows.withColumn("_hour", F.when(undated, F.lit(1 << 40)).otherwise(F.floor(F.unix_seconds("invoicedate") / 3600))).withColumn(
+        "_start", F.when(by_key, F.substring("line_item_id", 1, 5)).otherwise("")
     )
-    before = Window.orderBy(F.desc("_day"), "_start").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = rows.groupBy("_day", "_start").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_day", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    in_bucket = Window.partitionBy("_day", "_start").orderBy(F.desc_nulls_first("invoicedate"), F.asc("line_item_id"))
+    before = Window.orderBy(F.desc("_hour"), "_start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_hour", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_hour", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    in_bucket = Window.partitionBy("_hour", "_start").orderBy(F.desc_nulls_first("invoicedate"), F.asc("line_item_id"))
     return (
         rows.withColumn("_place", F.row_number().over(in_bucket))
-        .join(offsets, ["_day", "_start"])
+        .join(offsets, ["_hour", "_start"])
         .withColumn("position", (F.col("_before") + F.col("_place")).cast("bigint"))
-        .drop("_day", "_start", "_place", "_before")
+        .drop("_hour", "_start", "_place", "_before")
         .orderBy("position")
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilldeck.operators import reports as R
+from tilldeck.operators import returns
 from tilldeck.schema import CORE_SCHEMA, CORE_TABLE
 from tilldeck.sources.tables import read_table, table_path
 
@@ -100,6 +101,10 @@ def customer_retention(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return R.customer_retention(core_scan(spark, warehouse_dir))
 
 
+def match_returns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return returns.match_returns(core_scan(spark, warehouse_dir))
+
+
 def refresh(spark: SparkSession, warehouse_dir: str, k: int = 10) -> dict[str, DataFrame]:
     """Every dashboard panel, recomputed from core: name -> DataFrame."""
     core = core_scan(spark, warehouse_dir)

@@ -173,3 +173,26 @@ def reconcile_core(spark: SparkSession, landing_dir: str, warehouse_dir: str, ba
         "new.source_row",
         (sale("new") - sale("old")).cast("decimal(22,2)").alias("sale_change"),
     )
+
+
+def sales_history(spark: SparkSession, landing_dir: str, warehouse_dir: str, base: str | None = None, landed: DataFrame | None = None) -> DataFrame:
+    """Every version of each sale with the period it was valid, so that figures can be restated as of any day.
+
+    The first version is core's, valid from ever (NULL); files change it in the
+    order they landed. A row that corrects nothing starts no version, and of a
+    sale's rows landed at one instant the last one counts. `landed` (file_path,
+    landed_at) gives landing times more exact than the milliseconds of the files'.
+    """
+    if landed is None:
+        landed = L.discover_files(spark, landing_dir, base).select("file_path", "landed_at")
+    rows = V.clean_rows(accepted_records(spark, landing_dir, base), keep=("file_path",)).join(landed, "file_path")
+    corrections = rows.groupBy(line_item_id("invoice", "stockcode").alias("line_item_id"), F.col("landed_at").alias("valid_from")).agg(
+        F.max_by(F.struct(*CORRECTED), F.struct("source_file", "source_row")).alias("sale")
+    )
+    core = read_table(spark, table_path(warehouse_dir, CORE_TABLE), CORE_SCHEMA)
+    loaded = core.select("line_item_id", F.lit(None).cast("timestamp").alias("valid_from"), F.struct(*CORRECTED).alias("sale"))
+    in_time = Window.partitionBy("line_item_id").orderBy(F.asc_nulls_first("valid_from"))
+    versions = loaded.union(corrections).withColumn("before", F.lag("sale").over(in_time)).where(~F.col("sale").eqNullSafe(F.col("before")))
+    return versions.select(
+        "line_item_id", F.row_number().over(in_time).alias("version"), "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "sale.*"
+    )

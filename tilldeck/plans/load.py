@@ -108,7 +108,6 @@ def list_files(spark: SparkSession, landing_dir: str, base: str | None = None, s
 @dataclass
 class StageOutcome:
     staged_per_file: dict
-    records_per_file: dict
     rejected: dict  # file_path -> {reason: records}
 
 
@@ -120,23 +119,26 @@ def stage_files(
     load_id: str,
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
-    multiline: bool = True,
+    split: bool = False,
+    resubmit: bool = False,
 ) -> StageOutcome:
     """Parse, check and stage the given files; rejected files go to the audit tables.
 
+    With `resubmit`, a bad record is left out and does not reject its file.
+
     Jobs: the header table (one row per file), per-file record checks (one
     row per file), the staging append, and the quarantine append when a
     record is bad. The parsed and checked records are persisted for them.
     """
     paths = [f.file_uri for f in files]
-    positional = scan_positional(spark, paths, max_fields, multiline).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    positional = scan_positional(spark, paths, max_fields, split).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         header_rows = header_table(positional, max_fields, len(paths)).collect()
         headers = {r["file_uri"]: r for r in header_rows}
         too_wide = [uri for uri, h in headers.items() if h["header_fields"] >= max_fields]
         if too_wide:  # read again, wide enough for the widest header
             widest = max(headers[uri]["header_fields"] for uri in too_wide)
-            return stage_files(spark, wh, files, base, load_id, null_label, widest + 1, multiline)
+            return stage_files(spark, wh, files, base, load_id, null_label, widest + 1, split, resubmit)
         rejected: dict = {}
         for f in files:
             h = headers.get(f.file_uri)
@@ -151,19 +153,20 @@ def stage_files(
         try:
             stats = checked.groupBy("file_path").agg(
                 F.count(F.lit(1)).alias("records"),
+                F.count_if(F.size("reasons") > 0).alias("bad_records"),
                 *[F.count_if(F.array_contains("reasons", r)).alias(r) for r in RECORD_REASONS],
             ).collect()
             counts = {}
-            any_bad_record = False
+            any_bad_record = any(r["bad_records"] for r in stats)
             for r in stats:
-                counts[r["file_path"]] = r["records"]
+                # Files that are not rejected stage all their good records.
+                counts[r["file_path"]] = r["records"] - r["bad_records"]
                 for reason in RECORD_REASONS:
-                    if r[reason]:
+                    if r[reason] and not resubmit:
                         rejected.setdefault(r["file_path"], {})[reason] = r[reason]
-                        any_bad_record = True
             bad = list(rejected)
             accepted = checked.where(~F.col("file_path").isin(bad)) if bad else checked
-            wh.append_staging(clean_rows(accepted))
+            wh.append_staging(clean_rows(accepted.where(F.size("reasons") == 0)))
             if any_bad_record:
                 wh.append_quarantine(quarantine_records(checked.where(F.size("reasons") > 0)), load_id)
             if bad:
@@ -179,7 +182,7 @@ def stage_files(
     finally:
         positional.unpersist()
     staged = {f.file_path: (0 if f.file_path in rejected else counts.get(f.file_path, 0)) for f in files}
-    return StageOutcome(staged_per_file=staged, records_per_file=counts, rejected=rejected)
+    return StageOutcome(staged_per_file=staged, rejected=rejected)
 
 
 # Rows per Parquet file appended to core (about 50-100 MB of sales lines).
@@ -259,18 +262,15 @@ def load_files(
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
     arrival_order: bool = False,
-    multiline: bool = True,
+    split: bool = False,
+    resubmit: bool = False,
 ) -> LoadReport:
-    """Stage and promote the given files as one load.
-
-    `multiline=False` lets Spark split large files, for feeds whose fields
-    never hold line breaks.
-    """
+    """Stage and promote the given files as one load (see `batch_load`)."""
     load_id = load_id or new_load_id()
     wh.create()
     if not files:
         return LoadReport(load_id, [], 0, 0, wh.core().count())
-    staged = stage_files(spark, wh, files, base, load_id, null_label, max_fields, multiline)
+    staged = stage_files(spark, wh, files, base, load_id, null_label, max_fields, split, resubmit)
     order = {f.file_name: i for i, f in enumerate(files)} if arrival_order else None
     promoted = promote_staging(spark, wh, load_id, order, files_digest(files))
     core_rows = wh.core().count()
@@ -299,18 +299,28 @@ def batch_load(
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
     load_id: str | None = None,
-    multiline: bool = True,
+    split: bool = False,
     files_per_load: int = 5000,
+    resubmit: bool = False,
 ) -> LoadReport:
     """Load every picked-up file of `landing_dir` (landed at or after `since`) into the warehouse.
 
-    A rerun over the same files inserts nothing. `multiline=False` lets
-    Spark split large files, for feeds whose fields never hold line breaks.
+    A rerun over the same files inserts nothing. `split` lets many tasks read
+    one large file.
+
+    `resubmit` recovers the sales that rejected files hold back: files that an
+    earlier load rejected for some of their records are loaded without these.
+    The records left out stay in quarantine with their reasons, and the landed
+    files stay as they are. Files with a faulty header stay rejected.
     """
     wh = Warehouse(spark, warehouse_dir).create()
     files = list_files(spark, landing_dir, base, since)
+    if resubmit:
+        rejected = wh.rejected().where(F.col("reason").isin(*RECORD_REASONS)).select("file_path").distinct().collect()
+        paths = {r["file_path"] for r in rejected}
+        files = [f for f in files if f.file_path in paths]
     if len(files) <= files_per_load:
-        return load_files(spark, wh, files, base, load_id, null_label, max_fields, multiline=multiline)
+        return load_files(spark, wh, files, base, load_id, null_label, max_fields, split=split, resubmit=resubmit)
     # A backlog is loaded in chunks of files taken in name order: a key's first
     # row by source file then row lands with the earliest chunk holding it, so
     # the result equals one load, while each load's file metadata stays bounded.
@@ -318,7 +328,7 @@ def batch_load(
     ordered = sorted(files, key=lambda f: (f.file_name, f.file_path))
     reports = [
         load_files(spark, wh, ordered[i : i + files_per_load], base, f"{load_id}-{i // files_per_load:05d}",
-                   null_label, max_fields, multiline=multiline)
+                   null_label, max_fields, split=split, resubmit=resubmit)
         for i in range(0, len(ordered), files_per_load)
     ]
     by_path = {o.file_path: o for r in reports for o in r.files}
@@ -378,7 +388,7 @@ def stage_landing(
     wh = Warehouse(spark, warehouse_dir).create()
     files = list_files(spark, landing_dir, base, since)
     if not files:
-        return StageOutcome({}, {}, {})
+        return StageOutcome({}, {})
     return stage_files(spark, wh, files, base, load_id or new_load_id("stage"), null_label, max_fields)
 
 

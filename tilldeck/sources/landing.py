@@ -9,7 +9,8 @@ cells, and each file's own first row is used to name its cells.
 * A file is read whole by one task (`multiLine=True` makes CSV files
   unsplittable), so its rows are contiguous within a partition and
   `monotonically_increasing_id()` taken at the scan orders them; the
-  record number is the distance from the file's header row.
+  record number is the distance from the file's header row. With
+  `split=True`, many tasks read a file (`tilldeck.sources.split_csv`).
 * The per-file header row is found by a hash aggregate of one number per
   file and joined back to the records; it is broadcast only when the
   number of files, known from the listing, is under a fixed bound.
@@ -29,11 +30,12 @@ import re
 import uuid
 from urllib.parse import quote, unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tilldeck.schema import KNOWN_COLUMNS, REQUIRED_COLUMNS
+from tilldeck.sources.split_csv import read_records
 
 # Positional cells read per record, unless a header has more fields.
 DEFAULT_MAX_FIELDS = 32
@@ -179,9 +181,24 @@ def _field_parts(raw: Column) -> Column:
     return F.split(neutral, ",", -1)
 
 
-def scan_positional(
-    spark: SparkSession, paths: list[str], max_fields: int = DEFAULT_MAX_FIELDS, multiline: bool = True
-) -> DataFrame:
+#: How cells are told apart, for files and for single records.
+CSV_FORMAT = {
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def _field_count(raw: Column) -> Column:
+    # Most records hold no quote: their fields are the commas plus one.
+    return F.when(~raw.contains('"'), F.length(raw) - F.length(F.replace(raw, F.lit(","), F.lit(""))) + 1).otherwise(
+        F.size(_field_parts(raw))
+    )
+
+
+def scan_positional(spark: SparkSession, paths: list[str], max_fields: int = DEFAULT_MAX_FIELDS, split: bool = False) -> DataFrame:
     """Parse CSV files by position, header row included.
 
     Columns: file_uri, row_id (orders rows within a file, header first),
@@ -189,55 +206,35 @@ def scan_positional(
     raw (the record's text; NULL only when it has exactly `max_fields` fields),
     n_fields (number of fields of the record).
 
-    `multiline=True` (the default) accepts quoted line breaks but reads each
-    file whole in one task. For feeds without quoted line breaks,
-    `multiline=False` lets Spark split large files: each row's position in
-    its file is then the row count of the file's earlier splits (a small
-    per-split table) plus its index within its split.
+    By default one task reads a file whole. With `split`, many tasks read a
+    large file, which takes a second pass over its lines.
     """
-    schema = T.StructType(
-        [T.StructField(f"c{i}", T.StringType()) for i in range(max_fields)] + [T.StructField(_CORRUPT, T.StringType())]
-    )
+    cells = [T.StructField(f"c{i}", T.StringType()) for i in range(max_fields)]
     reader, known = _readable(spark.read, paths)
+    if split:
+        lines = reader.option("lineSep", "\n").text(known).select(
+            _scanned_uri().alias("file_uri"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.col("_metadata.file_block_length").alias("length"),
+            "value",
+        )
+        raw = F.regexp_replace("raw", "^\ufeff", "")
+        records = read_records(lines).select("file_uri", "row_id", F.when(F.col("row_id") == 0, raw).otherwise(F.col("raw")).alias("raw"))
+        row = F.from_csv("raw", T.StructType(cells).simpleString()[len("struct<"):-1].replace(":", " "), CSV_FORMAT)
+        parsed = records.select("file_uri", "row_id", row.alias("row"), "raw")
+        return parsed.select("file_uri", "row_id", F.array("row.*").alias("cells"), "raw", _field_count(F.col("raw")).alias("n_fields"))
     parsed = (
-        reader.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true" if multiline else "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("encoding", "UTF-8")
+        reader.schema(T.StructType([*cells, T.StructField(_CORRUPT, T.StringType())]))
+        .options(**CSV_FORMAT, header="false", multiLine="true", encoding="UTF-8", columnNameOfCorruptRecord=_CORRUPT)
         .csv(known)
     )
     raw = F.col(_CORRUPT)
-    rows = parsed.select(
+    return parsed.select(
         _scanned_uri().alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("row_id"),
-        F.array(*[F.col(f"c{i}") for i in range(max_fields)]).alias("cells"),
+        F.array(*[F.col(cell.name) for cell in cells]).alias("cells"),
         raw.alias("raw"),
-        F.when(raw.isNull(), F.lit(max_fields))
-        # Most records hold no quote: their fields are the commas plus one.
-        .when(~raw.contains('"'), F.length(raw) - F.length(F.replace(raw, F.lit(","), F.lit(""))) + 1)
-        .otherwise(F.size(_field_parts(raw)))
-        .alias("n_fields"),
-    )
-    if multiline:
-        return rows.drop("_block")
-    splits = rows.groupBy("file_uri", "_block").agg(
-        F.min("row_id").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    before = Window.partitionBy("file_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file_uri", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return rows.join(offsets, ["file_uri", "_block"]).select(
-        "file_uri",
-        (F.col("_offset") + F.col("row_id") - F.col("_first")).alias("row_id"),
-        "cells",
-        "raw",
-        "n_fields",
+        F.when(raw.isNull(), F.lit(max_fields)).otherwise(_field_count(raw)).alias("n_fields"),
     )
 
 
@@ -300,7 +297,7 @@ def read_landing(
     max_fields: int | None = None,
     positional: DataFrame | None = None,
     headers: DataFrame | None = None,
-    multiline: bool = True,
+    split: bool = False,
 ) -> DataFrame:
     """Every record of the given files with its cells named by the file's header.
 
@@ -315,7 +312,7 @@ def read_landing(
     """
     max_fields = max_fields or fields_needed(spark, paths)
     if positional is None:
-        positional = scan_positional(spark, paths, max_fields, multiline)
+        positional = scan_positional(spark, paths, max_fields, split)
     if headers is None:
         headers = header_table(positional, max_fields, len(paths))
     # Per-file values are computed once per file, not once per record.

@@ -72,7 +72,7 @@ def test_rejected_files_are_loaded_without_their_bad_records(spark, workdir):
     second = load.batch_load(spark, folder, warehouse, resubmit=True)
     added = load.inserted_rows(spark, warehouse, second.load_id).collect()
     assert {(r.line_item_id, r.quantity) for r in added} == {("1_A", 1), ("3_A", 5)}
-    assert {(f.file_name if hasattr(f, "file_name") else os.path.basename(f.file_path), f.status, f.rows_staged) for f in second.files} == {("a.csv", "loaded", 3), ("b.csv", "loaded", 2)}
+    assert {(os.path.basename(f.file_path), f.status, f.rows_staged) for f in second.files} == {("a.csv", "loaded", 3), ("b.csv", "loaded", 2)}
     held = Warehouse(spark, warehouse).quarantine().where(f"load_id = '{second.load_id}'").collect()
     assert {(os.path.basename(r.file_path), r.record_no, r.reason) for r in held} == {("a.csv", 2, "bad_date"), ("b.csv", 1, "extra_field")}
     assert Warehouse(spark, warehouse).core().count() == 3 and Warehouse(spark, warehouse).staging().count() == 0

@@ -11,10 +11,16 @@ anti-joined to core's keys; core is far larger than a batch, so when the
 batch's key set is small enough it is broadcast to cut core's key scan
 down to the matching keys first (a semi-join), and only that small result
 takes part in the anti-join.
+
+Core needs no index of its own for this. Its files are sorted by key, so
+their Parquet statistics tell which key range each page holds. A batch's keys
+are summed up in a few ranges, and pages outside of them are never read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +53,22 @@ def dedup_first_wins(staged: DataFrame, order: tuple[str, ...] = STAGED_ORDER, k
     return first.select("line_item_id", *[F.col(f"row.{c}").alias(c) for c in carried])
 
 
+def key_ranges(keys: DataFrame, most: int = 64) -> list[tuple[str, str]]:
+    """(least, greatest) line_item_id of at most `most` groups of neighbouring keys, which together hold all keys.
+
+    Keys between two clusters of a batch may fall inside a range: they cost reading, never a wrong result.
+    """
+    dealt = keys.select("line_item_id").repartitionByRange(most, "line_item_id")
+    ranges = dealt.groupBy(F.spark_partition_id().alias("part")).agg(F.min("line_item_id").alias("low"), F.max("line_item_id").alias("high"))
+    return [(row.low, row.high) for row in ranges.collect()]
+
+
+def within_ranges(core: DataFrame, ranges: list[tuple[str, str]]) -> DataFrame:
+    """Core's rows with a key in one of the ranges; the scan skips files and pages that hold none."""
+    inside = [F.col("line_item_id").between(F.lit(low), F.lit(high)) for low, high in ranges]
+    return core.where(reduce(lambda a, b: a | b, inside, F.lit(False)))
+
+
 def keys_in_core(batch_keys: DataFrame, core: DataFrame, batch_key_count: int | None = None) -> DataFrame:
     """The subset of core's keys that also occur in `batch_keys`."""
     core_keys = core.select("line_item_id")

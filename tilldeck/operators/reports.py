@@ -139,7 +139,11 @@ def top_k(df: DataFrame, key: str, measure: Column, name: str, dtype: T.DataType
     Planned as a partial/final aggregate then TakeOrderedAndProject: only k
     rows per task reach the final sort. rank counts from 1.
     """
-    grouped = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(measure).cast(dtype).alias(name))
+    return best_k(df.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(measure).cast(dtype).alias(name)), key, name, k)
+
+
+def best_k(grouped: DataFrame, key: str, name: str, k: int) -> DataFrame:
+    """The k rows with the largest `name`, ranked from 1; ties by key (binary order)."""
     best = grouped.orderBy(F.desc(name), F.asc(key)).limit(k)
     # A window over at most k rows: the single partition it needs is tiny.
     rank = F.row_number().over(_order_window(F.desc(name), F.asc(key)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilldeck.operators import reports as R
-from tilldeck.operators import returns
+from tilldeck.operators import customers, products, returns
 from tilldeck.schema import CORE_SCHEMA, CORE_TABLE
 from tilldeck.sources.tables import read_table, table_path
 
@@ -105,6 +105,18 @@ def match_returns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return returns.match_returns(core_scan(spark, warehouse_dir))
 
 
+def customer_segments(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return customers.customer_segments(core_scan(spark, warehouse_dir))
+
+
+def demand_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return products.demand_forecast(core_scan(spark, warehouse_dir))
+
+
+def fill_categories(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return products.fill_categories(core_scan(spark, warehouse_dir))
+
+
 def refresh(spark: SparkSession, warehouse_dir: str, k: int = 10) -> dict[str, DataFrame]:
     """Every dashboard panel, recomputed from core: name -> DataFrame."""
     core = core_scan(spark, warehouse_dir)

@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilldeck.operators.dedup import STAGED_ORDER, dedup_first_wins, insert_if_absent
+from tilldeck.operators.dedup import (
+    BROADCAST_KEY_LIMIT,
+    STAGED_ORDER,
+    dedup_first_wins,
+    insert_if_absent,
+    key_ranges,
+    with_line_item_id,
+    within_ranges,
+)
 from tilldeck.operators.validate import checked_records, clean_rows, quarantine_records
 from tilldeck.schema import (
     CORE_COLUMNS,
@@ -240,7 +248,10 @@ def promote_staging(
             order = ("file_rank", "source_file", "source_row")
         # Distinct keys are at most the staged rows: that bound decides the broadcast.
         first = dedup_first_wins(staged, order, keep=["source_file", "source_row"])
-        insert_if_absent(first, wh.core(), staged_before).write.mode("overwrite").parquet(inserts_path)
+        core = wh.core()
+        if staged_before <= BROADCAST_KEY_LIMIT:  # a larger batch has keys nearly everywhere
+            core = within_ranges(core, key_ranges(with_line_item_id(staged)))
+        insert_if_absent(first, core, staged_before).write.mode("overwrite").parquet(inserts_path)
     inserts = spark.read.schema(INSERTS_SCHEMA).parquet(inserts_path)
     per_file = {r["source_file"]: r["n"] for r in inserts.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
     to_core = inserts
@@ -248,7 +259,8 @@ def promote_staging(
         to_core = inserts.join(wh.core().select("line_item_id"), "line_item_id", "left_anti")
     # Frequent small loads would litter core with tiny files: size the append.
     files_out = max(1, -(-sum(per_file.values()) // CORE_ROWS_PER_FILE))
-    wh.append_core(to_core.select(*CORE_COLUMNS).coalesce(files_out))
+    # Sorted files let later loads skip the parts of core without their keys.
+    wh.append_core(to_core.select(*CORE_COLUMNS).coalesce(files_out).sortWithinPartitions("line_item_id"))
     wh.truncate_staging()
     return PromoteOutcome(rows_inserted=sum(per_file.values()), inserted_per_file=per_file, staged_before=staged_before)
 

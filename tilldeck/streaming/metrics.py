@@ -10,12 +10,14 @@ to a new folder and the dashboard reads the newest one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilldeck.functions.keys import unix_day
-from tilldeck.operators.reports import PROFIT_SUM_TYPE, REVENUE_TYPE, sale_value
+from tilldeck.operators.reports import PROFIT_SUM_TYPE, REVENUE_TYPE, best_k, filter_described, sale_value
 from tilldeck.schema import CORE_SCHEMA
 
 
@@ -26,7 +28,7 @@ def core_stream(spark: SparkSession, core_path: str, max_files_per_trigger: int
     return reader.parquet(core_path)
 
 
-def _snapshot(result_dir: str):
+def _snapshot(result_dir: str, result: Callable[[DataFrame], DataFrame]):
     """Write each micro-batch's complete result to its own folder, batch_id=N.
 
     Nothing earlier is deleted; readers take the newest batch. A replayed
@@ -34,22 +36,28 @@ def _snapshot(result_dir: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
+        result(batch).write.mode("overwrite").parquet(f"{result_dir}/batch_id={batch_id}")
 
     return write
 
 
 def read_latest(spark: SparkSession, result_dir: str) -> DataFrame:
-    """The newest complete result written by `_snapshot` (partition pruning reads one folder)."""
-    snapshots = spark.read.parquet(result_dir)
-    latest = snapshots.agg(F.max("batch_id")).collect()[0][0]
-    return snapshots.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
-
-
-def _start(agg: DataFrame, result_dir: str, checkpoint_dir: str, available_now: bool, interval: str) -> StreamingQuery:
+    """The newest result written by `_snapshot`; one still being written has no success marker yet and is passed over."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{result_dir}/batch_id=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    batches = [int(status.getPath().getParent().getName().split("=")[1]) for status in found or []]
+    if not batches:
+        raise ValueError(f"no finished result in {result_dir}")
+    return spark.read.parquet(f"{result_dir}/batch_id={max(batches)}")
+
+
+def _start(
+    agg: DataFrame, result_dir: str, checkpoint_dir: str, available_now: bool, interval: str,
+    result: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot(result_dir))
+        .foreachBatch(_snapshot(result_dir, result))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -83,6 +91,28 @@ def read_daily_sales(spark: SparkSession, result_dir: str) -> DataFrame:
     return read_latest(spark, result_dir)
 
 
+def start_top_products(
+    spark: SparkSession,
+    core_path: str,
+    result_dir: str,
+    checkpoint_dir: str,
+    k: int = 10,
+    available_now: bool = False,
+    interval: str = "60 seconds",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """The k best-selling products, kept current as core grows: rank, description, total_quantity.
+
+    The state holds the units of every description, since returns can drop a
+    product from the ranking and let another back in; only the ranking is written.
+    Read it with `read_latest(spark, result_dir)`.
+    """
+    lines = filter_described(core_stream(spark, core_path, max_files_per_trigger))
+    units = lines.groupBy("description").agg(F.sum("quantity").cast("bigint").alias("total_quantity"))
+    ranking = lambda batch: best_k(batch, "description", "total_quantity", k)
+    return _start(units, result_dir, checkpoint_dir, available_now, interval, ranking)
+
+
 def start_kpi_summary(
     spark: SparkSession,
     core_path: str,

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tilldeck.llm.scratch import saved
 
-MAGIC = "WARC/1.1\r\n"
+#: Records of versions 1.0 and 1.1 start so; the rest of their first line follows.
+MAGIC = "WARC/1."
+VERSION = "1\r\n"
 BREAK = "\r\n\r\n"
 #: Payloads shorter than this are always stored in full.
 REVISIT_BYTES = 1_000
@@ -60,7 +62,7 @@ def write_archives(
         F.lit("Content-Type: text/html; charset=utf-8"),
         F.concat(F.lit("Content-Length: "), F.octet_length(body)),
     ]
-    record = F.concat(F.lit(MAGIC), F.concat_ws("\r\n", *fields), F.lit(BREAK), body)
+    record = F.concat(F.lit(MAGIC + VERSION), F.concat_ws("\r\n", *fields), F.lit(BREAK), body)
     placed.select(record).write.option("lineSep", BREAK).option("compression", compression).text(path)
 
 
@@ -143,9 +145,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     owned = found.join(reached_runs(found), ["file", "run"], "left").withColumn("record", owner)
     parts = F.count("*").over(Window.partitionBy("file", "record"))
     # Only records with the magic in their payload, and what lies outside of records, need putting together.
-    broken = saved(owned.withColumn("parts", parts).where("parts > 1 or record is null").select("file", "block", "row", "record"), "warc-broken")
+    broken = owned.withColumn("parts", parts).where("parts > 1 or record is null").select("file", "block", "row", "record")
+    # What stands before the first magic of a file is no record.
+    before = pieces.where("block = 0").groupBy("file", "block").agg(F.min("row").alias("row"), F.lit(None).cast("bigint").alias("record"))
+    broken = saved(broken.union(before), "warc-broken")
     place = ["file", "block", "row"]
-    whole = pieces.where("block > 0 or length > 0").join(broken, place, "left_anti").select("file", "value")
+    whole = pieces.join(broken, place, "left_anti").select("file", "value")
     joined = (
         pieces.join(broken.where("record is not null"), place)
         .groupBy("file", "record")
@@ -155,13 +160,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     head = _head(F.col("value"))
     length = F.coalesce(field(head, "Content-Length").try_cast("int"), F.lit(0))
     body = F.substring(F.col("value").cast("binary"), F.octet_length(head) + len(BREAK) + 1, length)
-    return whole.union(joined).select("file", head.alias("head"), body.alias("payload"))
+    fields = head.substr(F.lit(len(VERSION) + 1), F.length(head))
+    return whole.union(joined).select("file", fields.alias("head"), body.alias("payload"))
 
 
 def page_records(records: DataFrame) -> DataFrame:
     """Per page record: page_id, payload_bytes, payload_digest, record_type, refers_to.
 
-    A revisit has the size and digest of the payload that it refers to.
+    A revisit has the size and digest of the payload that it refers to, NULL if
+    that record is in none of the archives.
     """
     number = lambda name: F.regexp_extract(field(F.col("head"), name), rf"{PAGE_ID}(-?\d+)", 1)
     told = records.select(
@@ -173,7 +180,7 @@ def page_records(records: DataFrame) -> DataFrame:
     )
     told = saved(told, "warc-records")
     stored = told.where("record_type = 'response'")
-    originals = stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = told.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(originals, "refers_to")
+    originals = stored.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
+    revisits = told.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(originals, "refers_to", "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return stored.select(columns).union(revisits.select(columns))

@@ -59,3 +59,14 @@ def test_skipped_conflicts_reasons(spark):
 def test_duplicate_keys_found(spark):
     core = _core(spark, [("1_A", "1", "A", 1), ("1_A", "1", "A", 2), ("2_B", "2", "B", 1)])
     assert [(r.line_item_id, r.copies) for r in dedup.duplicate_keys(core).collect()] == [("1_A", 2)]
+
+
+def test_large_batches_are_read_once(spark, workdir):
+    """A batch too large to broadcast is scanned once, and its first rows are found without a sort-based aggregation."""
+    _staged(spark, [("1", "A", 5, "a.csv", 2), ("1", "A", 7, "a.csv", 1)]).write.parquet(f"{workdir}/staged")
+    _core(spark, [("2_B", "2", "B", 9)]).write.parquet(f"{workdir}/core")
+    staged, core = spark.read.parquet(f"{workdir}/staged"), spark.read.parquet(f"{workdir}/core")
+    added = dedup.insert_if_absent(dedup.dedup_first_wins(staged), core)
+    plan = added._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 2 and "SortAggregate" not in plan
+    assert [r.quantity for r in added.collect()] == [7]

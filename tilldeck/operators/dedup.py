@@ -3,10 +3,9 @@
 Core is insert-only: the first row ever loaded for a key wins, later
 versions (corrected quantities, re-exports) are dropped, never merged.
 
-Within a batch the winner is chosen with a grouped `min_by` on the
-arrival order, which Spark aggregates partially on the map side: a key
-repeated many times (a re-exported file, a hot key) is reduced to one
-row per task before the shuffle. Against core, the batch's keys are
+Within a batch the winner is the first row per key in arrival order. Spark
+takes the first rows of every task before the shuffle: a key repeated many
+times (a re-exported file, a hot key) is reduced to one row per task. Against core, the batch's keys are
 anti-joined to core's keys; core is far larger than a batch, so when the
 batch's key set is small enough it is broadcast to cut core's key scan
 down to the matching keys first (a semi-join), and only that small result
@@ -21,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilldeck.functions.keys import line_item_id
@@ -47,10 +46,8 @@ def dedup_first_wins(staged: DataFrame, order: tuple[str, ...] = STAGED_ORDER, k
     """
     keyed = staged if "line_item_id" in staged.columns else with_line_item_id(staged)
     carried = [c for c in SALES_COLUMNS + list(keep or []) if c != "line_item_id"]
-    first = keyed.groupBy("line_item_id").agg(
-        F.min_by(F.struct(*carried), F.struct(*order)).alias("row")
-    )
-    return first.select("line_item_id", *[F.col(f"row.{c}").alias(c) for c in carried])
+    place = F.row_number().over(Window.partitionBy("line_item_id").orderBy(*order))
+    return keyed.withColumn("_place", place).where(F.col("_place") == 1).select("line_item_id", *carried)
 
 
 def key_ranges(keys: DataFrame, most: int = 64) -> list[tuple[str, str]]:
@@ -69,23 +66,16 @@ def within_ranges(core: DataFrame, ranges: list[tuple[str, str]]) -> DataFrame:
     return core.where(reduce(lambda a, b: a | b, inside, F.lit(False)))
 
 
-def keys_in_core(batch_keys: DataFrame, core: DataFrame, batch_key_count: int | None = None) -> DataFrame:
-    """The subset of core's keys that also occur in `batch_keys`."""
-    core_keys = core.select("line_item_id")
-    if batch_key_count is not None and batch_key_count <= BROADCAST_KEY_LIMIT:
-        return core_keys.join(F.broadcast(batch_keys.select("line_item_id").distinct()), "line_item_id", "left_semi")
-    return core_keys.join(batch_keys.select("line_item_id"), "line_item_id", "left_semi")
-
-
 def insert_if_absent(first_rows: DataFrame, core: DataFrame, batch_key_count: int | None = None) -> DataFrame:
     """Rows of a deduplicated batch whose key core does not hold yet.
 
     Keeps the batch's columns (core columns first). Existing core rows are
     never touched: a key already in core adds nothing, whatever its values.
     """
-    present = keys_in_core(first_rows, core, batch_key_count)
+    present = core.select("line_item_id")
     if batch_key_count is not None and batch_key_count <= BROADCAST_KEY_LIMIT:
-        present = F.broadcast(present)
+        batch_keys = first_rows.select("line_item_id").distinct()
+        present = F.broadcast(present.join(F.broadcast(batch_keys), "line_item_id", "left_semi"))
     extra = [c for c in first_rows.columns if c not in CORE_COLUMNS]
     return first_rows.join(present, "line_item_id", "left_anti").select(*CORE_COLUMNS, *extra)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tilldeck.plans.load import LandedFile, LoadReport, files_digest, load_files
+from tilldeck.plans.load import FILES_PER_LOAD, LandedFile, LoadReport, files_digest, load_files
 from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, _path_only, absolute_folder, base_name, relative_path, underscore_files
 from tilldeck.sources.tables import Warehouse, exists, finished
 
@@ -82,7 +82,7 @@ def start_incremental_load(
     base: str | None = None,
     available_now: bool = False,
     interval: str = "60 seconds",
-    max_files_per_trigger: int | None = 1000,
+    max_files_per_trigger: int | None = FILES_PER_LOAD,
     null_label: str = "Unknown",
     max_fields: int = DEFAULT_MAX_FIELDS,
     after_load: Callable[[LoadReport], None] | None = None,

@@ -54,7 +54,7 @@ def union(parts: list[DataFrame]) -> DataFrame:
 def add_figures(lines: DataFrame, figures_dir: str, source: str) -> None:
     """Store the sums and invoices of the lines that `source` added, replacing an earlier try."""
     lines.select("invoice").where("invoice is not null").distinct().write.mode("overwrite").parquet(f"{figures_dir}/invoices/{source}.parquet")
-    partial_sums(lines).coalesce(1).write.mode("overwrite").parquet(f"{figures_dir}/sums/{source}.parquet")
+    partial_sums(lines).repartition(1).write.mode("overwrite").parquet(f"{figures_dir}/sums/{source}.parquet")
 
 
 def start_live_dashboard(

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+from tilldeck.operators import reports
 from tilldeck.operators.returns import match_returns
 from tilldeck.plans import landing, load
 from tilldeck.schema import CORE_SCHEMA
@@ -60,6 +61,14 @@ def test_returns_take_the_oldest_units(spark):
     assert match_returns(core_rows(spark, [])).count() == 0
 
 
+def test_more_sales_take_more_tasks_for_the_cube(spark, monkeypatch):
+    monkeypatch.setattr(reports, "LINES_PER_TASK", 10)
+    rows = [{"line_item_id": str(i), "invoice": str(i), "quantity": 1, "price": Decimal(1), "profit": Decimal(1), "margin": Decimal(0)} for i in range(195)]
+    cube = reports.kpi_cube(core_rows(spark, rows))
+    assert {r.total_orders for r in cube.collect()} == {195}
+    assert ", 20), REPARTITION_BY_NUM" in cube._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rejected_files_are_loaded_without_their_bad_records(spark, workdir):
     folder, warehouse = f"{workdir}/in", f"{workdir}/wh"
     write(folder, "a.csv", "1,A,1,2024-03-01,2.50,0.20,1.00", "2,A,1,soon,2.50,0.20,1.00", "3,A,5,2024-03-01,2.50,0.20,1.00", "3,A,6,2024-03-01,2.50,0.20,1.00")

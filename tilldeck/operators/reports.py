@@ -19,6 +19,9 @@ REVENUE_TYPE = T.DecimalType(31, 2)
 PROFIT_SUM_TYPE = T.DecimalType(20, 2)
 LINE_SALE_TYPE = T.DecimalType(21, 2)
 
+#: Core lines that one task sorts or sums, where a report keeps many of them in memory.
+LINES_PER_TASK = 250_000
+
 
 def sale_value() -> Column:
     """quantity x price, exact, per line."""
@@ -218,6 +221,12 @@ def daily_delta(added: DataFrame) -> DataFrame:
     )
 
 
+def dealt_by(lines: DataFrame, core: DataFrame, *keys: str) -> DataFrame:
+    """Some columns of core's lines, with equal keys in one task; the number of tasks grows with core, not their size."""
+    # Parquet files say how many lines they hold, so that counting reads no data.
+    return lines.repartition(max(8, -(-core.count() // LINES_PER_TASK)), *keys)
+
+
 def kpi_cube(core: DataFrame) -> DataFrame:
     """The headline figures for every choice of month, country and category, each set to a value or left open.
 
@@ -228,7 +237,7 @@ def kpi_cube(core: DataFrame) -> DataFrame:
     filters = ["month", "country", "category"]
     month = F.trunc(unix_day("invoicedate"), "month").alias("month")
     lines = core.select(month, "country", "category", "invoice", sale_value().alias("sale"), "profit", "margin")
-    invoices = lines.groupBy(*filters, "invoice").agg(
+    invoices = dealt_by(lines, core, *filters, "invoice").groupBy(*filters, "invoice").agg(
         F.sum("sale").alias("sale"), F.sum("profit").alias("profit"), F.sum("margin").alias("margin"), F.count("margin").alias("n")
     )
     cube = invoices.cube(*filters).agg(

@@ -69,6 +69,16 @@ def test_more_sales_take_more_tasks_for_the_cube(spark, monkeypatch):
     assert ", 20), REPARTITION_BY_NUM" in cube._jdf.queryExecution().executedPlan().toString()
 
 
+def test_more_sales_take_more_tasks_for_returns(spark, monkeypatch):
+    monkeypatch.setattr(reports, "LINES_PER_TASK", 10)
+    rows = [
+        {"line_item_id": f"{i}", "customer_id": f"{i // 2}", "stockcode": "A", "invoicedate": START + timedelta(days=i), "quantity": 1 - i % 2 * 2, "price": Decimal(1)}
+        for i in range(200)
+    ]
+    matched = match_returns(core_rows(spark, rows))
+    assert matched.count() == 100 and matched.rdd.getNumPartitions() == 20
+
+
 def test_rejected_files_are_loaded_without_their_bad_records(spark, workdir):
     folder, warehouse = f"{workdir}/in", f"{workdir}/wh"
     write(folder, "a.csv", "1,A,1,2024-03-01,2.50,0.20,1.00", "2,A,1,soon,2.50,0.20,1.00", "3,A,5,2024-03-01,2.50,0.20,1.00", "3,A,6,2024-03-01,2.50,0.20,1.00")

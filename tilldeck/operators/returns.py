@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilldeck.operators.reports import is_known
+from tilldeck.operators.reports import dealt_by, is_known
 
 
 def match_returns(core: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def match_returns(core: DataFrame) -> DataFrame:
         F.regexp_replace("customer_id", r"\.0\z", "").alias("customer"), "stockcode", "invoicedate",
         "line_item_id", F.col("quantity").cast("bigint").alias("quantity"), "price",
     ).where(named("customer") & named("stockcode"))
+    lines = dealt_by(lines, core, *product)
 
     is_return = F.col("quantity") < 0
     by_time = Window.partitionBy(*product).orderBy("invoicedate", is_return, "line_item_id")

@@ -70,3 +70,11 @@ def test_large_batches_are_read_once(spark, workdir):
     plan = added._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan") == 2 and "SortAggregate" not in plan
     assert [r.quantity for r in added.collect()] == [7]
+
+
+def test_known_keys_spare_a_second_deduplication(spark):
+    staged = _staged(spark, [("1", "A", 5, "a.csv", 1), ("2", "B", 3, "a.csv", 2), ("2", "B", 4, "a.csv", 3)])
+    core = _core(spark, [("1_A", "1", "A", 99)])
+    added = dedup.insert_if_absent(dedup.dedup_first_wins(staged), core, 3, dedup.with_line_item_id(staged))
+    assert [(r.line_item_id, r.quantity) for r in added.collect()] == [("2_B", 3)]
+    assert added._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1

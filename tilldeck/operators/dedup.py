@@ -66,15 +66,19 @@ def within_ranges(core: DataFrame, ranges: list[tuple[str, str]]) -> DataFrame:
     return core.where(reduce(lambda a, b: a | b, inside, F.lit(False)))
 
 
-def insert_if_absent(first_rows: DataFrame, core: DataFrame, batch_key_count: int | None = None) -> DataFrame:
+def insert_if_absent(
+    first_rows: DataFrame, core: DataFrame, batch_key_count: int | None = None, keys: DataFrame | None = None
+) -> DataFrame:
     """Rows of a deduplicated batch whose key core does not hold yet.
 
     Keeps the batch's columns (core columns first). Existing core rows are
     never touched: a key already in core adds nothing, whatever its values.
+    `keys` are rows with the batch's keys, repeats included: taking keys from
+    `first_rows` deduplicates the batch a second time.
     """
     present = core.select("line_item_id")
     if batch_key_count is not None and batch_key_count <= BROADCAST_KEY_LIMIT:
-        batch_keys = first_rows.select("line_item_id").distinct()
+        batch_keys = (first_rows if keys is None else keys).select("line_item_id").distinct()
         present = F.broadcast(present.join(F.broadcast(batch_keys), "line_item_id", "left_semi"))
     extra = [c for c in first_rows.columns if c not in CORE_COLUMNS]
     return first_rows.join(present, "line_item_id", "left_anti").select(*CORE_COLUMNS, *extra)

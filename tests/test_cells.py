@@ -8,7 +8,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilldeck.functions.cells import coerce_measure, coerce_quantity, fill_string, parse_invoice_date
+from tilldeck.functions.cells import ISO_DATE, MONTH_FIRST_DATE, NUMBER, coerce_measure, coerce_quantity, fill_string, parse_invoice_date
+from tilldeck.operators.validate import with_typed_cells
+from tilldeck.schema import KNOWN_COLUMNS
 from tilldeck.functions.keys import line_item_id
 from tilldeck.operators import reports
 
@@ -144,3 +146,15 @@ def test_reports_ignore_partitioning(spark, data_root):
         )
     spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_cells_are_matched_once_per_record(spark):
+    cell = {name: F.col("id").cast("string") for name in KNOWN_COLUMNS}
+    cell["invoicedate"] = F.concat(F.lit("2/"), cell["invoicedate"], F.lit("/2024 4:05"))
+    records = spark.range(3, 4).select(F.array(*map(F.lit, KNOWN_COLUMNS)).alias("columns"), *[text.alias(name) for name, text in cell.items()])
+    typed = with_typed_cells(records).select("t_invoicedate", "date_valid", "t_price", "m_overflow")
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(MONTH_FIRST_DATE) == plan.count(ISO_DATE) == 1
+    # Once for each of price, margin and profit.
+    assert plan.count(NUMBER) == 3
+    assert typed.select(F.unix_seconds("t_invoicedate"), "t_price", "m_overflow").first() == (1706933100, 3, False)

@@ -8,6 +8,7 @@ from tilldeck.functions import cells, display
 from tilldeck.operators import reports
 from tilldeck.plans import landing, load
 from tilldeck.schema import MEASURE_TYPES
+from tilldeck.sources.landing import scan_positional
 from tilldeck.sources.tables import Warehouse
 from tilldeck.streaming import ingest
 
@@ -148,3 +149,24 @@ def test_a_load_id_is_used_again(spark, workdir):
         load.stage_landing(spark, folder, warehouse)
         load.promote(spark, warehouse, "again")
     assert core_keys(spark, warehouse) == {f"{i}_A1" for i in range(1, 6)}
+
+
+def most_tasks(spark, group, action):
+    """Tasks of the largest stage that `action` runs."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.setLocalProperty("spark.job.description", None)
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(info.numTasks for stage in stages if (info := tracker.getStageInfo(stage)))
+
+
+def test_many_files_are_listed_in_few_tasks(spark, workdir):
+    n_files = 4 * spark.sparkContext.defaultParallelism + 40
+    for i in range(n_files):
+        write(workdir, f"{i}.csv", f"{HEADER}\n{line(i)}")
+    paths = [f"{workdir}/{i}.csv" for i in range(n_files)]
+    assert most_tasks(spark, "listing", lambda: scan_positional(spark, paths)) <= 4 * spark.sparkContext.defaultParallelism

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tilldeck.plans.load import FILES_PER_LOAD, LandedFile, LoadReport, files_digest, load_files
+from tilldeck.session import listing_in_few_tasks
 from tilldeck.sources.landing import DEFAULT_MAX_FIELDS, _path_only, absolute_folder, base_name, relative_path, underscore_files
 from tilldeck.sources.tables import Warehouse, exists, finished
 
@@ -123,6 +124,10 @@ def start_incremental_load(
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    # The query lists each batch's files as long as it runs, so this setting stays.
+    for key, value in listing_in_few_tasks(spark).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return writer.start()
 
 

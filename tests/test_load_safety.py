@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tilldeck.functions import cells, display
 from tilldeck.operators import reports
 from tilldeck.plans import landing, load
 from tilldeck.schema import MEASURE_TYPES
+from tilldeck.session import settings
 from tilldeck.sources.landing import scan_positional
 from tilldeck.sources.tables import Warehouse
 from tilldeck.streaming import ingest
@@ -170,3 +172,12 @@ def test_many_files_are_listed_in_few_tasks(spark, workdir):
         write(workdir, f"{i}.csv", f"{HEADER}\n{line(i)}")
     paths = [f"{workdir}/{i}.csv" for i in range(n_files)]
     assert most_tasks(spark, "listing", lambda: scan_positional(spark, paths)) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_settings_come_back_after_a_failure(spark):
+    key = "spark.sql.codegen.wholeStage"
+    before = spark.conf.get(key)
+    with pytest.raises(ValueError), settings(spark, load.CHECK_SETTINGS):
+        assert spark.conf.get(key) == "false"
+        raise ValueError
+    assert spark.conf.get(key) == before
